@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from docmirror.config import DEFAULT_LINK_BASE, DEFAULT_SECRET
+from docmirror.config import DEFAULT_SECRET
 from docmirror.operators import receiver, reports
 from docmirror.sources import read_commands as decode_log
 from docmirror.sources import read_table
@@ -30,48 +29,8 @@ def derive_titles(spark: SparkSession, folder: str) -> DataFrame:
     return receiver.derive_titles(_commands(spark, folder))
 
 
-def create_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """New link-readable document rows of accepted creates."""
-    return receiver.created_documents(_commands(spark, folder))
-
-
-def _applied(spark: SparkSession, folder: str, link_base: str = DEFAULT_LINK_BASE):
-    store = read_table(spark, folder, "doc_store")
-    return receiver.apply_log(_commands(spark, folder), store, link_base)
-
-
-def update_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Store rows after accepted updates alone, with an ``updated`` flag."""
-    commands = _commands(spark, folder).filter(
-        F.col("error").isNotNull() | (F.col("action") == "update")
-    )
-    store = read_table(spark, folder, "doc_store")
-    _, after = receiver.apply_log(commands, store)
-    return after.select("doc_id", "title", "body", "trashed", "updated")
-
-
-def trash_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Store rows after accepted deletes alone, with a ``deleted`` flag."""
-    commands = _commands(spark, folder).filter(
-        F.col("error").isNotNull() | (F.col("action") == "delete")
-    )
-    store = read_table(spark, folder, "doc_store")
-    _, after = receiver.apply_log(commands, store)
-    return after.select("doc_id", "trashed", "deleted")
-
-
-def apply_command_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One receipt per distinct command of the log."""
-    answered, _ = _applied(spark, folder)
-    return answered
-
-
-def command_store_after(spark: SparkSession, folder: str) -> DataFrame:
-    """The document store after the whole command log is applied."""
-    _, after = _applied(spark, folder)
-    return after.select(*receiver.STORE_COLUMNS[:-1])
-
-
 def encode_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    """Receipts in the receiver's JSON reply form."""
+    """Receipts of the whole log in the receiver's JSON reply form."""
+    from docmirror.jobs.sync import apply_command_log
+
     return receiver.encode_receipts(apply_command_log(spark, folder))

@@ -1,3 +1 @@
 """Sync passes that write new table versions, and their versioned commit."""
-
-JOBS_WITH_SQL: tuple[str, ...] = ()

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from docmirror.jobs import acks, audits, cycles, history, planning, receiver
+from docmirror.jobs import acks, audits, cycles, history, planning, receiver, sync
 from docmirror.jobs.sqlfiles import statements
 from tests.oracle import mismatch
 
 JOBS = {
     name: getattr(module, name)
-    for module in (acks, audits, cycles, history, planning, receiver)
+    for module in (acks, audits, cycles, history, planning, receiver, sync)
     for name in dir(module)
     if name in statements()
 }
 
 
 def test_every_statement_has_a_job():
-    from docmirror import plans
-
-    known = set(JOBS) | set(getattr(plans, "JOBS_WITH_SQL", ()))
-    assert set(statements()) <= known
+    assert set(statements()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
