@@ -55,13 +55,11 @@ def match_receipts(sent: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def render_notes(matched: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
-    """New note per (origin, username) from its latest acknowledged command.
+def latest_acknowledged(matched: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
+    """Per (origin, username), its latest acknowledged command with the new note.
 
-    The latest is the greatest ``(cycle_id, sent_at, command_id)``, chosen by a
-    partial aggregate so an account with many commands is combined map-side.
-    A create keeps the receipt's link when it has one, else the link is built
-    from the id; an update always builds it from the sent id.
+    Carries the ordering key ``(cycle_id, sent_at, command_id)`` so notes
+    rendered from separate batches can be merged by it.
     """
     acked = matched.filter(F.col("acked"))
     built = document_link("doc_id", link_base)
@@ -71,20 +69,35 @@ def render_notes(matched: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> Data
     ).otherwise(built)
     latest = acked.groupBy("origin", "username").agg(
         F.max_by(
-            F.struct("command_id", "doc_id", link.alias("link"), "content_hash"),
+            F.struct("cycle_id", "sent_at", "command_id", "doc_id", link.alias("link"), "content_hash"),
             F.struct("cycle_id", "sent_at", "command_id"),
         ).alias("w")
     )
     return latest.select(
         "origin",
         "username",
-        F.col("w.command_id").alias("command_id"),
-        F.col("w.doc_id").alias("doc_id"),
-        F.col("w.link").alias("link"),
+        "w.cycle_id",
+        "w.sent_at",
+        "w.command_id",
+        "w.doc_id",
+        "w.link",
         mirror_note(F.col("w.link"), F.col("w.content_hash"), F.col("username")).alias("note"),
     )
 
 
+def render_notes(matched: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
+    """New note per (origin, username) from its latest acknowledged command.
+
+    The latest is the greatest ``(cycle_id, sent_at, command_id)``, chosen by a
+    partial aggregate so an account with many commands is combined map-side.
+    A create keeps the receipt's link when it has one, else the link is built
+    from the id; an update always builds it from the sent id.
+    """
+    return latest_acknowledged(matched, link_base).select(
+        "origin", "username", "command_id", "doc_id", "link", "note"
+    )
+
+
 def unacknowledged_commands(matched: DataFrame) -> DataFrame:
     """Sent commands whose write was not acknowledged, with the reason."""
     reason = (

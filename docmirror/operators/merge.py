@@ -37,3 +37,27 @@ def attach_patch(
     )
     touched = base.join(small, keys, "left_semi").join(patch, keys, "left")
     return untouched.unionByName(touched.select(*base.columns, *patch_cols))
+
+
+def merge_greatest(
+    current: DataFrame | None,
+    incoming: DataFrame,
+    keys: list[str],
+    order: list[str],
+    max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Upsert ``incoming`` (one row per key) into ``current``: per key the row
+    with the greatest ``order`` wins, so late or repeated rows change nothing."""
+    if current is None:
+        return incoming
+    values = [c for c in incoming.columns if c not in keys]
+    arriving = incoming.select(*keys, F.struct(*values).alias("_in"))
+    merged = attach_patch(current, arriving, keys, max_broadcast_keys)
+    newer = F.col("_in").isNotNull() & (
+        F.struct(*[F.col(f"_in.{c}") for c in order]) > F.struct(*[F.col(c) for c in order])
+    )
+    kept = merged.select(
+        *keys, *[F.when(newer, F.col(f"_in.{c}")).otherwise(F.col(c)).alias(c) for c in values]
+    )
+    fresh = arriving.join(current.select(*keys), keys, "left_anti").select(*keys, "_in.*")
+    return kept.unionByName(fresh)
