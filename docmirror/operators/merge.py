@@ -20,16 +20,23 @@ def attach_patch(
     patch: DataFrame,
     key: str | list[str],
     max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
+    patch_rows: int | None = None,
 ) -> DataFrame:
     """``base`` left-joined with ``patch`` (at most one patch row per key).
 
-    Patch columns are null on rows without a patch. ``patch`` should be a
-    written or checkpointed table, since its size is checked first.
+    Patch columns are null on rows without a patch. ``patch_rows`` is an upper
+    bound of the patch's rows when the caller knows one; otherwise the patch
+    is counted (up to the bound), so it should be a written table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     patch_cols = [c for c in patch.columns if c not in keys]
     patch_keys = patch.select(*keys)
-    if not fits(patch_keys, max_broadcast_keys):
+    small = (
+        patch_rows <= max_broadcast_keys
+        if patch_rows is not None
+        else fits(patch_keys, max_broadcast_keys)
+    )
+    if not small:
         return base.join(patch, keys, "left")
     small = F.broadcast(patch_keys)
     untouched = base.join(small, keys, "left_anti").select(
@@ -45,6 +52,7 @@ def merge_greatest(
     keys: list[str],
     order: list[str],
     max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
+    incoming_rows: int | None = None,
 ) -> DataFrame:
     """Upsert ``incoming`` (one row per key) into ``current``: per key the row
     with the greatest ``order`` wins, so late or repeated rows change nothing."""
@@ -52,7 +60,7 @@ def merge_greatest(
         return incoming
     values = [c for c in incoming.columns if c not in keys]
     arriving = incoming.select(*keys, F.struct(*values).alias("_in"))
-    merged = attach_patch(current, arriving, keys, max_broadcast_keys)
+    merged = attach_patch(current, arriving, keys, max_broadcast_keys, incoming_rows)
     newer = F.col("_in").isNotNull() & (
         F.struct(*[F.col(f"_in.{c}") for c in order]) > F.struct(*[F.col(c) for c in order])
     )

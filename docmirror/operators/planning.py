@@ -12,26 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.config import DEFAULT_BROADCAST_ROWS, DEFAULT_SECRET
+from docmirror.config import DEFAULT_SECRET
 from docmirror.functions import resolve_url
 from docmirror.functions.urls import has_no_url
 from docmirror.operators.content import latest_fetches
-from docmirror.operators.sizing import bounded_broadcast
 from docmirror.operators.state import with_sync_state
 from docmirror.sources import distinct_rows
 
 ACTIONS = ("invalid", "skip_no_url", "skip_no_content", "create", "update", "unchanged")
 
 
-def resolve_urls(
-    accounts: DataFrame, origins: DataFrame, max_origins: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def resolve_urls(accounts: DataFrame, origins: DataFrame) -> DataFrame:
     """Add ``resolved_url`` and ``no_url`` from each row's origin base URL.
 
-    The origins dimension is broadcast after a size check, so the hot origin
-    never concentrates accounts in one shuffle partition.
+    The origins dimension is a few dozen rows; Spark's size-based planning
+    (``spark.sql.autoBroadcastJoinThreshold``, checked against the table's
+    statistics) broadcasts it, so the hot origin never concentrates accounts
+    in one shuffle partition, and falls back to a shuffle join were it large.
     """
-    bases = bounded_broadcast(origins.select("origin", "base_url"), max_origins)
+    bases = origins.select("origin", "base_url")
     return (
         accounts.join(bases, "origin", "left")
         .withColumn("resolved_url", resolve_url("subscription_url", "base_url"))

@@ -22,7 +22,6 @@ from pyspark.sql.types import LongType, StringType
 from docmirror.config import DEFAULT_BROADCAST_ROWS, DEFAULT_LINK_BASE
 from docmirror.functions import document_link, document_title, fresh_doc_id
 from docmirror.operators.merge import attach_patch
-from docmirror.operators.sizing import bounded_broadcast
 
 STORE_COLUMNS = ["doc_id", "title", "body", "link_readable", "trashed", "created_seq", "modified_at"]
 # Bookkeeping kept with each document version: the update that wrote the body.
@@ -72,8 +71,9 @@ def check_targets(
 
     Only ids that commands actually name are looked up: their distinct set is
     reduced against the store first, so the lookup side stays as small as the
-    set of named documents, and is broadcast when proven small. Commands
-    without an id never enter the join.
+    set of named documents; adaptive execution broadcasts it once its real
+    size is known, or splits a hot document's partition. Commands without an
+    id never enter the join.
     """
     targeted = accepted(commands, "update", "delete")
     has_id = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
@@ -84,7 +84,7 @@ def check_targets(
         created.select("doc_id", F.col("created_seq").alias("known_seq"),
                        F.col("command_id").alias("known_command_id"))
     )
-    known_named = bounded_broadcast(known.join(named, "doc_id", "left_semi"), max_broadcast)
+    known_named = known.join(named, "doc_id", "left_semi")
     looked_up = with_id.join(known_named.withColumn("known", F.lit(True)), "doc_id", "left")
     earlier = F.col("known_seq").isNull() | (
         F.struct("known_seq", "known_command_id") < F.struct("seq", "command_id")
@@ -156,7 +156,8 @@ def store_patch(checked: DataFrame) -> DataFrame:
 
 
 def apply_patch(
-    store: DataFrame, patch: DataFrame, max_broadcast: int = DEFAULT_BROADCAST_ROWS
+    store: DataFrame, patch: DataFrame, max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+    patch_rows: int | None = None,
 ) -> DataFrame:
     """Next store version: winning bodies replace older ones, deletes trash rows.
 
@@ -164,7 +165,7 @@ def apply_patch(
     so late or repeated batches never roll a document back. Adds ``updated``
     and ``deleted`` flags.
     """
-    joined = attach_patch(with_bookkeeping(store), patch, "doc_id", max_broadcast)
+    joined = attach_patch(with_bookkeeping(store), patch, "doc_id", max_broadcast, patch_rows)
     newer = F.col("update_seq").isNotNull() & (
         F.col("applied_seq").isNull()
         | (F.struct("update_seq", "update_command_id") > F.struct("applied_seq", "applied_command_id"))
@@ -201,15 +202,19 @@ def apply_log(
     store: DataFrame,
     link_base: str = DEFAULT_LINK_BASE,
     max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+    targeted_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply decoded commands to a store: ``(receipts, next store version)``.
 
     ``commands`` must hold each command id once (see ``read_commands``).
+    ``targeted_rows`` bounds the number of updates and deletes when known.
     """
     created = created_documents(commands)
     checked = check_targets(commands, store, created, max_broadcast)
     answered = receipts(commands, checked, created, link_base)
-    after = apply_patch(insert_created(store, created), store_patch(checked), max_broadcast)
+    after = apply_patch(
+        insert_created(store, created), store_patch(checked), max_broadcast, targeted_rows
+    )
     return answered, after
 
 

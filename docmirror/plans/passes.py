@@ -35,7 +35,6 @@ from docmirror.operators import planning, reports
 from docmirror.operators.content import latest_fetches
 from docmirror.operators.merge import attach_patch
 from docmirror.operators.receiver import APPLIED_COLUMNS, STORE_COLUMNS, with_bookkeeping
-from docmirror.operators.sizing import bounded_broadcast
 from docmirror.plans.warehouse import Warehouse
 from docmirror.sources import distinct_rows
 
@@ -53,15 +52,15 @@ def decide_outcomes(
     """Outcome, final doc id, new note, title and content of every planned row.
 
     Only planned updates look their id up in the store, and only against the
-    ids they name, so rows without an id never reach that join.
+    ids they name, so rows without an id never reach that join. Adaptive
+    execution broadcasts the looked-up ids once their real size is known and
+    splits a hot id's partition otherwise.
     """
     is_update = F.col("action") == "update"
     updates = planned.filter(is_update)
     named = updates.select("doc_id").distinct()
     present = store.select("doc_id").join(named, "doc_id", "left_semi")
-    checked = updates.join(
-        bounded_broadcast(present, max_broadcast).withColumn("_present", F.lit(True)), "doc_id", "left"
-    )
+    checked = updates.join(present.withColumn("_present", F.lit(True)), "doc_id", "left")
     rows = checked.unionByName(planned.filter(~is_update), allowMissingColumns=True)
     key = command_key(F.lit(cycle_id), F.col("origin"), F.col("username"), *[F.col(c) for c in key_cols])
     outcome = (
@@ -95,7 +94,7 @@ def decide_outcomes(
 
 def next_store(
     store: DataFrame, changes: DataFrame, cycle_id: int, tie_break: list[Column],
-    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS, updated_rows: int | None = None,
 ) -> DataFrame:
     """Store with updated bodies replaced and created documents added.
 
@@ -107,7 +106,7 @@ def next_store(
         .groupBy("doc_id")
         .agg(F.max_by("content", F.struct(*tie_break)).alias("new_body"))
     )
-    patched = attach_patch(with_bookkeeping(store), bodies, "doc_id", max_broadcast)
+    patched = attach_patch(with_bookkeeping(store), bodies, "doc_id", max_broadcast, updated_rows)
     kept = patched.select(
         "doc_id",
         "title",
@@ -135,11 +134,12 @@ def next_store(
 
 
 def next_notes(
-    table: DataFrame, changes: DataFrame, keys: list[str], max_broadcast: int = DEFAULT_BROADCAST_ROWS
+    table: DataFrame, changes: DataFrame, keys: list[str],
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS, written_rows: int | None = None,
 ) -> DataFrame:
     """``table`` with the note of every created or updated row replaced."""
     patch = changes.filter(F.col("new_note").isNotNull()).select(*keys, "new_note")
-    patched = attach_patch(table, patch, keys, max_broadcast)
+    patched = attach_patch(table, patch, keys, max_broadcast, written_rows)
     return patched.select(
         *[
             F.coalesce(F.col("new_note"), F.col("note")).alias("note") if c == "note" else F.col(c)
@@ -148,6 +148,11 @@ def next_notes(
     )
 
 
+def outcome_sizes(changes: DataFrame) -> dict[str, int]:
+    """Rows per outcome of a staged change set (one small aggregate)."""
+    return {r["outcome"]: r["n"] for r in changes.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
+
+
 def _outcome_columns(with_user: bool) -> list[str]:
     lead = ["cycle_id", "user_id"] if with_user else ["cycle_id"]
     return lead + ["origin", "username", "outcome", "doc_id", "new_hash", "old_note"]
@@ -181,11 +186,18 @@ def run_account_pass(
         .withColumn("cycle_id", F.lit(cycle_id).cast("long")),
     )
     changes = wh.read_path(changes_path)
+    sizes = outcome_sizes(changes)
+    updated, written = sizes.get("updated", 0), sizes.get("updated", 0) + sizes.get("created", 0)
     outcomes = changes.select(*_outcome_columns(True))
     tables = {
         "changes": changes_path,
-        "doc_store": wh.stage(version, "doc_store", next_store(store, changes, cycle_id, [F.col("user_id")])),
-        "accounts": wh.stage(version, "accounts", next_notes(accounts, changes, ["user_id"])),
+        "doc_store": wh.stage(
+            version, "doc_store",
+            next_store(store, changes, cycle_id, [F.col("user_id")], updated_rows=updated),
+        ),
+        "accounts": wh.stage(
+            version, "accounts", next_notes(accounts, changes, ["user_id"], written_rows=written)
+        ),
         "outcomes": wh.stage(version, "outcomes", outcomes),
         "run_reports": wh.stage(
             version, "run_reports", reports.outcome_counts(outcomes, ["cycle_id", "origin"])
@@ -274,6 +286,8 @@ def run_listing_pass(
     )
     changes_path = wh.stage(version, "changes", decided)
     changes = wh.read_path(changes_path)
+    sizes = outcome_sizes(changes)
+    updated, written = sizes.get("updated", 0), sizes.get("updated", 0) + sizes.get("created", 0)
     hash_after = F.when(F.col("outcome").isin(*WRITES), F.col("new_hash")).otherwise(
         note_hash("old_note")
     )
@@ -281,9 +295,15 @@ def run_listing_pass(
     tables = {
         "changes": changes_path,
         "doc_store": wh.stage(
-            version, "doc_store", next_store(store, changes, cycle_id, [F.col("origin"), F.col("username")])
+            version,
+            "doc_store",
+            next_store(
+                store, changes, cycle_id, [F.col("origin"), F.col("username")], updated_rows=updated
+            ),
+        ),
+        "notes": wh.stage(
+            version, "notes", next_notes(notes_before, changes, keys, written_rows=written)
         ),
-        "notes": wh.stage(version, "notes", next_notes(notes_before, changes, keys)),
         "outcomes": wh.stage(version, "outcomes", outcomes),
         "run_reports": wh.stage(
             version,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_LINK_BASE
 from docmirror.operators.receiver import apply_log
@@ -27,7 +28,9 @@ def run_receiver(
     if answered is not None:
         fresh = fresh.join(answered.select("command_id"), "command_id", "left_anti")
     commands_path = wh.stage(version, "commands", fresh)
-    receipts, after = apply_log(wh.read_path(commands_path), wh.read("doc_store"), link_base)
+    staged = wh.read_path(commands_path)
+    targeted = staged.filter(F.col("action").isin("update", "delete")).count()
+    receipts, after = apply_log(staged, wh.read("doc_store"), link_base, targeted_rows=targeted)
     tables = {
         "commands": commands_path,
         "receipts": wh.stage(version, "receipts", receipts),

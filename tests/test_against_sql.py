@@ -12,7 +12,7 @@ JOBS = {
     name: getattr(module, name)
     for module in (acks, audits, cycles, history, planning, receiver, sync)
     for name in dir(module)
-    if name in statements()
+    if name in statements() and getattr(module, name).__module__ == module.__name__
 }
 
 
