@@ -40,12 +40,15 @@ def recommended_conf() -> dict[str, str]:
 
     AQE coalesces small shuffle partitions and splits skewed join partitions
     (a shared subscription URL or the hot origin); the session time zone is
-    pinned so timestamps compare the same everywhere.
+    pinned so timestamps compare the same everywhere; streaming state (the
+    ids a receiver has answered) lives in RocksDB rather than the JVM heap.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }

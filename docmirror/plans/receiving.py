@@ -11,19 +11,24 @@ from docmirror.plans.warehouse import Warehouse
 
 
 def run_receiver(
-    wh: Warehouse, commands: DataFrame, key: str, link_base: str = DEFAULT_LINK_BASE
+    wh: Warehouse,
+    commands: DataFrame,
+    key: str,
+    link_base: str = DEFAULT_LINK_BASE,
+    skip_answered: bool = True,
 ) -> DataFrame:
     """Apply decoded commands and commit the next store with their receipts.
 
-    Commands already answered by an earlier commit are skipped, so a
-    redelivery in a later batch is neither applied nor answered again. A key
-    that is already committed returns its receipts without re-applying.
+    With ``skip_answered``, commands answered by an earlier commit are
+    skipped, so re-applying a log is neither applied nor answered again; a
+    stream that already drops repeated ids in its state store turns this off.
+    A key that is already committed returns its receipts without re-applying.
     """
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["receipts"])
     version = wh.next_version()
-    answered = wh.history("receipts")
+    answered = wh.history("receipts") if skip_answered else None
     fresh = commands.dropDuplicates(["command_id"])
     if answered is not None:
         fresh = fresh.join(answered.select("command_id"), "command_id", "left_anti")

@@ -112,12 +112,20 @@ class Warehouse:
         paths = [c["tables"][name] for c in self.commits() if name in c["tables"]]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def stage(self, version: int, name: str, df: DataFrame) -> str:
+    def stage(
+        self, version: int, name: str, df: DataFrame, partition_by: list[str] | None = None
+    ) -> str:
         """Write ``df`` as version ``version`` of ``name``; not visible until committed.
 
         Each attempt gets its own folder, so an unfinished earlier attempt is
         never overwritten.
         """
         path = f"{self.root}/{name}/v={version:08d}-{self.attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
+
+    def exists(self, path: str) -> bool:
+        return self._fs(path).exists(self._path(path))

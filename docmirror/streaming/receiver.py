@@ -1,8 +1,10 @@
 """The receiver run continuously over the arriving command log.
 
-Each batch is decoded, stripped of commands already answered in earlier
-batches, applied to the store and answered, all committed together under the
-batch id. Updates carry their ``(seq, command_id)`` into the store, so a late
+Repeated command ids are dropped by the stream itself (``dropDuplicates`` on
+``command_id`` keeps the ids seen so far in Spark's checkpointed state
+store, looked up incrementally per batch), so a redelivery in a later batch
+is neither applied nor answered again. Each batch is then decoded, applied
+to the store and answered, all committed together under the batch id. Updates carry their ``(seq, command_id)`` into the store, so a late
 update never rolls a newer body back.
 """
 
@@ -21,13 +23,17 @@ def receive_batch(
     wh: Warehouse, batch: DataFrame, batch_id: int,
     secret: str = DEFAULT_SECRET, link_base: str = DEFAULT_LINK_BASE,
 ) -> None:
-    run_receiver(wh, read_commands(batch, secret), f"batch:{batch_id}", link_base)
+    run_receiver(
+        wh, read_commands(batch, secret), f"batch:{batch_id}", link_base, skip_answered=False
+    )
 
 
 def receive_commands(
     spark: SparkSession, landing: str, wh: Warehouse, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Apply what has arrived in ``landing``; returns every receipt so far."""
-    stream = read_stream(spark, landing, "raw_commands", max_files_per_trigger)
+    stream = read_stream(spark, landing, "raw_commands", max_files_per_trigger).dropDuplicates(
+        ["command_id"]
+    )
     run_available(stream, wh, "receive-commands", lambda df, i: receive_batch(wh, df, i))
     return wh.history("receipts")

@@ -27,6 +27,10 @@ from docmirror.sources import read_accounts
 from docmirror.streaming.common import DEFAULT_INTERVAL, once_per_batch, read_stream, start
 
 _PASS = "listing-pass:"
+_ENTRY_SCHEMA = (
+    "listing_id bigint, pos int, origin string, cycle_id bigint, username string, "
+    "subscription_url string, note string, user_status string"
+)
 
 
 def inbox_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -37,10 +41,23 @@ def inbox_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     key, version = slot
     rows = batch.dropDuplicates(["listing_id"])
     cycles = sorted(r[0] for r in rows.select("cycle_id").distinct().collect())
-    path = wh.stage(version, "inbox", read_accounts(rows))
+    path = wh.stage(version, "inbox", read_accounts(rows), partition_by=["cycle_id"])
     wh.commit(version, key, {"inbox": path}, {"cycles": cycles})
 
 
+def cycle_entries(wh: Warehouse, cycle: int) -> DataFrame | None:
+    """Entries of one cycle, read only from the inbox batches that carried it."""
+    paths = [
+        f"{c['tables']['inbox']}/cycle_id={cycle}"
+        for c in wh.commits()
+        if c["key"].startswith("inbox:") and cycle in c["info"]["cycles"]
+    ]
+    paths = [p for p in paths if wh.exists(p)]
+    if not paths:
+        return None
+    return wh.spark.read.parquet(*paths).withColumn("cycle_id", F.lit(cycle).cast("long"))
+
+
 def committed_cycles(wh: Warehouse) -> list[int]:
     return [c["info"]["cycle_id"] for c in wh.commits() if c["key"].startswith(_PASS)]
 
@@ -67,9 +84,10 @@ def run_ready_cycles(
     pending = [c for c in seen if last is None or c > last]
     if not drain and seen:
         pending = [c for c in pending if c < seen[-1]]
-    inbox = wh.history("inbox")
     for cycle in pending:
-        entries = inbox.filter(F.col("cycle_id") == cycle)
+        entries = cycle_entries(wh, cycle)
+        if entries is None:  # only failed responses: no account is listed, nothing changes
+            entries = wh.spark.createDataFrame([], _ENTRY_SCHEMA)
         run_listing_pass(
             wh, entries, origins, fetches.filter(F.col("cycle_id") == cycle), cycle, link_base
         )
