@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docmirror.config import DEFAULT_LINK_BASE
 from docmirror.operators import audits
 from docmirror.sources import distinct_rows, read_accounts, read_table
 
@@ -38,3 +39,28 @@ def removed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts seen in past listings that are gone from their panel."""
     entries = read_accounts(read_table(spark, folder, "listings"))
     return audits.removed_accounts(entries, read_table(spark, folder, "accounts"))
+
+
+def repair_drifted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Commands re-mirroring content into documents edited by hand."""
+    from docmirror.operators.planning import plan_accounts
+
+    planned = plan_accounts(
+        read_table(spark, folder, "accounts"),
+        read_table(spark, folder, "origins"),
+        read_table(spark, folder, "fetches"),
+        with_content=True,
+    )
+    return audits.repair_drifted_documents(planned, read_table(spark, folder, "doc_store"))
+
+
+def overwritten_notes(spark: SparkSession, folder: str, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
+    """Notes with hand-written text that the next pass will overwrite."""
+    from docmirror.operators.planning import plan_accounts
+
+    planned = plan_accounts(
+        read_table(spark, folder, "accounts"),
+        read_table(spark, folder, "origins"),
+        read_table(spark, folder, "fetches"),
+    )
+    return audits.overwritten_notes(planned, link_base)

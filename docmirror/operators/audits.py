@@ -61,3 +61,38 @@ def removed_accounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     return gone.groupBy("origin", "username").agg(
         F.max("cycle_id").alias("last_cycle"), F.count("*").alias("entries")
     )
+
+
+def repair_drifted_documents(planned: DataFrame, store: DataFrame) -> DataFrame:
+    """Update commands that re-mirror current content into hand-edited documents.
+
+    Change detection compares new content only with the note's fingerprint,
+    so an account planned ``unchanged`` keeps a document whose body was edited
+    by hand. ``planned`` must carry ``content``; the store side is
+    fingerprinted before the join.
+    """
+    unchanged = planned.filter(F.col("action") == "unchanged")
+    bodies = store.select("doc_id", fingerprint("body").alias("body_hash"))
+    return (
+        unchanged.join(bodies, "doc_id")
+        .filter(F.col("body_hash") != F.col("new_hash"))
+        .select(
+            "user_id", "origin", "username", "doc_id", "body_hash",
+            F.col("new_hash").alias("content_hash"), "content",
+        )
+    )
+
+
+def overwritten_notes(planned: DataFrame, link_base: str) -> DataFrame:
+    """Accounts whose next write replaces a note that is not exactly a mirror note.
+
+    Write-back replaces the whole note, so any hand-written text in it is lost.
+    """
+    from docmirror.functions import document_link, mirror_note
+
+    ours = mirror_note(document_link("doc_id", link_base), "old_hash", "username")
+    writes = F.col("action").isin("create", "update")
+    has_text = F.col("note").isNotNull() & (F.col("note") != "")
+    return planned.filter(writes & has_text & ~F.coalesce(F.col("note") == ours, F.lit(False))).select(
+        "user_id", "origin", "username", "action", "note"
+    )
