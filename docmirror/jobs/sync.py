@@ -23,7 +23,7 @@ from docmirror.plans.passes import run_account_pass, run_listing_pass, run_reset
 from docmirror.plans.receiving import run_receiver
 from docmirror.plans.warehouse import Warehouse
 from docmirror.schemas import TABLES
-from docmirror.sources import read_accounts, read_commands, read_table, table_path
+from docmirror.sources import distinct_rows, read_accounts, read_commands, read_table, table_path
 from docmirror.sources.listings import unreadable_listings as quarantine
 
 # The single pass of a batch job is cycle 1 of its warehouse.
@@ -60,7 +60,7 @@ def sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
 def sync_cycle_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts table as the pass committed it."""
     wh, _ = _sync_pass(spark, folder)
-    return wh.read("accounts").select(*TABLES["accounts"].fieldNames())
+    return distinct_rows(wh.read("accounts").select(*TABLES["accounts"].fieldNames()), "accounts")
 
 
 def sync_cycle_store(spark: SparkSession, folder: str) -> DataFrame:

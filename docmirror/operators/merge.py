@@ -69,3 +69,50 @@ def merge_greatest(
     )
     fresh = arriving.join(current.select(*keys), keys, "left_anti").select(*keys, "_in.*")
     return kept.unionByName(fresh)
+
+
+def touched_rows(
+    base: DataFrame,
+    patch: DataFrame,
+    key: str | list[str],
+    max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
+    patch_rows: int | None = None,
+) -> DataFrame:
+    """The rows of ``base`` whose key the patch names, joined with the patch.
+
+    When the patch is proven small its keys are broadcast, so finding the
+    touched rows is a map-side filter of ``base`` and only those rows reach
+    the shuffle join with the patch.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    small = (
+        patch_rows <= max_broadcast_keys
+        if patch_rows is not None
+        else fits(patch.select(*keys), max_broadcast_keys)
+    )
+    if not small:
+        return base.join(patch, keys)
+    return base.join(F.broadcast(patch.select(*keys)), keys, "left_semi").join(patch, keys)
+
+
+def overlay(
+    base: DataFrame,
+    changed: DataFrame,
+    key: str | list[str],
+    max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
+    changed_rows: int | None = None,
+) -> DataFrame:
+    """``base`` with every row whose key appears in ``changed`` replaced by it.
+
+    ``changed`` holds at most one row per key. Unchanged rows pass a map-side
+    anti join against the broadcast changed keys when those are proven small.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    small = (
+        changed_rows <= max_broadcast_keys
+        if changed_rows is not None
+        else fits(changed.select(*keys), max_broadcast_keys)
+    )
+    changed_keys = changed.select(*keys)
+    kept = base.join(F.broadcast(changed_keys) if small else changed_keys, keys, "left_anti")
+    return kept.unionByName(changed, allowMissingColumns=True)

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType
 
 from docmirror.config import DEFAULT_BROADCAST_ROWS, DEFAULT_LINK_BASE
 from docmirror.functions import document_link, document_title, fresh_doc_id
-from docmirror.operators.merge import attach_patch
+from docmirror.operators.merge import overlay, touched_rows
 
 STORE_COLUMNS = ["doc_id", "title", "body", "link_readable", "trashed", "created_seq", "modified_at"]
 # Bookkeeping kept with each document version: the update that wrote the body.
@@ -61,12 +61,7 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
     return out.select(*STORE_COLUMNS, *APPLIED_COLUMNS)
 
 
-def check_targets(
-    commands: DataFrame,
-    store: DataFrame,
-    created: DataFrame,
-    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def check_targets(commands: DataFrame, store: DataFrame, created: DataFrame) -> DataFrame:
     """Accepted updates and deletes with ``ok``: does their id name a document?
 
     Only ids that commands actually name are looked up: their distinct set is
@@ -155,67 +150,82 @@ def store_patch(checked: DataFrame) -> DataFrame:
     )
 
 
-def apply_patch(
-    store: DataFrame, patch: DataFrame, max_broadcast: int = DEFAULT_BROADCAST_ROWS,
-    patch_rows: int | None = None,
-) -> DataFrame:
-    """Next store version: winning bodies replace older ones, deletes trash rows.
+def _patched(joined: DataFrame) -> DataFrame:
+    """Store rows joined with their patch, with the patch applied.
 
     An update only replaces a body written by an older ``(seq, command_id)``,
     so late or repeated batches never roll a document back. Adds ``updated``
     and ``deleted`` flags.
     """
-    joined = attach_patch(with_bookkeeping(store), patch, "doc_id", max_broadcast, patch_rows)
     newer = F.col("update_seq").isNotNull() & (
         F.col("applied_seq").isNull()
         | (F.struct("update_seq", "update_command_id") > F.struct("applied_seq", "applied_command_id"))
     )
+    deleted = F.coalesce(F.col("deleted"), F.lit(False))
     return joined.select(
         "doc_id",
         "title",
         F.when(newer, F.col("new_body")).otherwise(F.col("body")).alias("body"),
         "link_readable",
-        (F.col("trashed") | F.coalesce(F.col("deleted"), F.lit(False))).alias("trashed"),
+        (F.col("trashed") | deleted).alias("trashed"),
         "created_seq",
-        F.when(newer | F.coalesce(F.col("deleted"), F.lit(False)), F.current_timestamp())
-        .otherwise(F.col("modified_at"))
-        .alias("modified_at"),
+        F.when(newer | deleted, F.current_timestamp()).otherwise(F.col("modified_at")).alias("modified_at"),
         F.when(newer, F.col("update_seq")).otherwise(F.col("applied_seq")).alias("applied_seq"),
         F.when(newer, F.col("update_command_id"))
         .otherwise(F.col("applied_command_id"))
         .alias("applied_command_id"),
         F.col("update_seq").isNotNull().alias("updated"),
-        F.coalesce(F.col("deleted"), F.lit(False)).alias("deleted"),
+        deleted.alias("deleted"),
     )
 
 
-def insert_created(store: DataFrame, created: DataFrame) -> DataFrame:
-    """Store plus the created rows whose id it does not hold yet (safe to retry)."""
-    new_rows = with_bookkeeping(
-        created.withColumn("modified_at", F.current_timestamp()).select(*STORE_COLUMNS[:-1], "modified_at")
-    ).join(store.select("doc_id"), "doc_id", "left_anti")
-    return with_bookkeeping(store).unionByName(new_rows)
+def new_documents(store: DataFrame, created: DataFrame) -> DataFrame:
+    """Store rows of created documents whose id the store does not hold yet (safe to retry)."""
+    rows = with_bookkeeping(
+        created.withColumn("modified_at", F.current_timestamp()).select(*STORE_COLUMNS)
+    )
+    return rows.join(store.select("doc_id"), "doc_id", "left_anti")
 
 
-def apply_log(
+def log_changes(
     commands: DataFrame,
     store: DataFrame,
     link_base: str = DEFAULT_LINK_BASE,
     max_broadcast: int = DEFAULT_BROADCAST_ROWS,
     targeted_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply decoded commands to a store: ``(receipts, next store version)``.
+    """Apply decoded commands: ``(receipts, changed store rows)``.
 
-    ``commands`` must hold each command id once (see ``read_commands``).
+    Changed rows are the created documents and the documents an accepted
+    update or delete names, with the change applied; other rows are not read
+    back. ``commands`` must hold each command id once (see ``read_commands``);
     ``targeted_rows`` bounds the number of updates and deletes when known.
     """
     created = created_documents(commands)
-    checked = check_targets(commands, store, created, max_broadcast)
+    checked = check_targets(commands, store, created)
     answered = receipts(commands, checked, created, link_base)
-    after = apply_patch(
-        insert_created(store, created), store_patch(checked), max_broadcast, targeted_rows
+    patch = store_patch(checked)
+    fresh = new_documents(store, created)
+    base = with_bookkeeping(store).unionByName(fresh)
+    touched = _patched(touched_rows(base, patch, "doc_id", max_broadcast, targeted_rows))
+    untouched_new = fresh.join(patch.select("doc_id"), "doc_id", "left_anti").select(
+        *fresh.columns, F.lit(False).alias("updated"), F.lit(False).alias("deleted")
+    )
+    return answered, touched.unionByName(untouched_new)
+
+
+def apply_log(
+    commands: DataFrame,
+    store: DataFrame,
+    link_base: str = DEFAULT_LINK_BASE,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, DataFrame]:
+    """Apply decoded commands to a store: ``(receipts, next store version)``."""
+    answered, changed = log_changes(commands, store, link_base, max_broadcast)
+    whole = with_bookkeeping(store).select(
+        "*", F.lit(False).alias("updated"), F.lit(False).alias("deleted")
     )
-    return answered, after
+    return answered, overlay(whole, changed, "doc_id", max_broadcast)
 
 
 def encode_receipts(answered: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from docmirror.functions import (
 )
 from docmirror.operators import planning, reports
 from docmirror.operators.content import latest_fetches
-from docmirror.operators.merge import attach_patch
+from docmirror.operators.merge import touched_rows
 from docmirror.operators.receiver import APPLIED_COLUMNS, STORE_COLUMNS, with_bookkeeping
 from docmirror.plans.warehouse import Warehouse
 from docmirror.sources import distinct_rows
@@ -92,31 +92,29 @@ def decide_outcomes(
     )
 
 
-def next_store(
+def store_changes(
     store: DataFrame, changes: DataFrame, cycle_id: int, tie_break: list[Column],
     max_broadcast: int = DEFAULT_BROADCAST_ROWS, updated_rows: int | None = None,
 ) -> DataFrame:
-    """Store with updated bodies replaced and created documents added.
+    """Changed store rows of a pass: updated bodies and created documents.
 
-    When several accounts update one id, the greatest ``tie_break`` wins.
-    Unchanged documents are not shuffled (see ``attach_patch``).
+    When several accounts update one id, the greatest ``tie_break`` wins. Only
+    the updated documents are read back from the store (see ``touched_rows``).
     """
     bodies = (
         changes.filter(F.col("outcome") == "updated")
         .groupBy("doc_id")
         .agg(F.max_by("content", F.struct(*tie_break)).alias("new_body"))
     )
-    patched = attach_patch(with_bookkeeping(store), bodies, "doc_id", max_broadcast, updated_rows)
-    kept = patched.select(
+    touched = touched_rows(with_bookkeeping(store), bodies, "doc_id", max_broadcast, updated_rows)
+    updated = touched.select(
         "doc_id",
         "title",
-        F.coalesce(F.col("new_body"), F.col("body")).alias("body"),
+        F.col("new_body").alias("body"),
         "link_readable",
         "trashed",
         "created_seq",
-        F.when(F.col("new_body").isNotNull(), F.current_timestamp())
-        .otherwise(F.col("modified_at"))
-        .alias("modified_at"),
+        F.current_timestamp().alias("modified_at"),
         *APPLIED_COLUMNS,
     )
     created = changes.filter(F.col("outcome") == "created").select(
@@ -130,19 +128,19 @@ def next_store(
         F.lit(None).cast("long").alias("applied_seq"),
         F.lit(None).cast("string").alias("applied_command_id"),
     )
-    return kept.unionByName(created).select(*STORE_COLUMNS, *APPLIED_COLUMNS)
+    return updated.unionByName(created).select(*STORE_COLUMNS, *APPLIED_COLUMNS)
 
 
-def next_notes(
+def note_changes(
     table: DataFrame, changes: DataFrame, keys: list[str],
     max_broadcast: int = DEFAULT_BROADCAST_ROWS, written_rows: int | None = None,
 ) -> DataFrame:
-    """``table`` with the note of every created or updated row replaced."""
+    """Rows of ``table`` whose note a created or updated outcome replaces."""
     patch = changes.filter(F.col("new_note").isNotNull()).select(*keys, "new_note")
-    patched = attach_patch(table, patch, keys, max_broadcast, written_rows)
-    return patched.select(
+    touched = touched_rows(table, patch, keys, max_broadcast, written_rows)
+    return touched.select(
         *[
-            F.coalesce(F.col("new_note"), F.col("note")).alias("note") if c == "note" else F.col(c)
+            F.col("new_note").alias("note") if c == "note" else F.col(c)
             for c in table.columns
         ]
     )
@@ -191,12 +189,14 @@ def run_account_pass(
     outcomes = changes.select(*_outcome_columns(True))
     tables = {
         "changes": changes_path,
-        "doc_store": wh.stage(
+        "doc_store": wh.stage_changes(
             version, "doc_store",
-            next_store(store, changes, cycle_id, [F.col("user_id")], updated_rows=updated),
+            store_changes(store, changes, cycle_id, [F.col("user_id")], updated_rows=updated),
+            ["doc_id"], rows=written,
         ),
-        "accounts": wh.stage(
-            version, "accounts", next_notes(accounts, changes, ["user_id"], written_rows=written)
+        "accounts": wh.stage_changes(
+            version, "accounts", note_changes(accounts, changes, ["user_id"], written_rows=written),
+            ["user_id"], rows=written,
         ),
         "outcomes": wh.stage(version, "outcomes", outcomes),
         "run_reports": wh.stage(
@@ -271,9 +271,9 @@ def run_listing_pass(
             F.when(F.col("_known"), F.col("_state_note")).otherwise(F.col("note")).alias("note"),
         )
         newcomers = listed.join(state.select(*keys), keys, "left_anti").select(*keys, "note")
-        notes_before = state.select(*keys, "note").unionByName(newcomers)
     else:
-        notes_before = listed.select(*keys, "note")
+        state = None
+        newcomers = listed.select(*keys, "note")
     store = wh.read("doc_store")
     latest = latest_fetches(fetches, with_body=True).select(
         "url", "fetch_id", "usable", "content_hash", "content"
@@ -294,15 +294,17 @@ def run_listing_pass(
     outcomes = changes.select(*_outcome_columns(False), hash_after.alias("hash_after"))
     tables = {
         "changes": changes_path,
-        "doc_store": wh.stage(
+        "doc_store": wh.stage_changes(
             version,
             "doc_store",
-            next_store(
+            store_changes(
                 store, changes, cycle_id, [F.col("origin"), F.col("username")], updated_rows=updated
             ),
+            ["doc_id"],
+            rows=written,
         ),
-        "notes": wh.stage(
-            version, "notes", next_notes(notes_before, changes, keys, written_rows=written)
+        "notes": wh.stage_changes(
+            version, "notes", _listing_notes(state, newcomers, changes, keys, written), keys
         ),
         "outcomes": wh.stage(version, "outcomes", outcomes),
         "run_reports": wh.stage(
@@ -315,6 +317,27 @@ def run_listing_pass(
     return wh.read_path(tables["outcomes"])
 
 
+def _listing_notes(
+    state: DataFrame | None, newcomers: DataFrame, changes: DataFrame, keys: list[str],
+    written_rows: int | None = None,
+) -> DataFrame:
+    """Changed notes state of a listing pass: newcomers with their first note,
+    and known accounts whose note a write replaced."""
+    patch = changes.filter(F.col("new_note").isNotNull()).select(*keys, "new_note")
+    first = newcomers.join(patch, keys, "left").select(
+        *keys, F.coalesce(F.col("new_note"), F.col("note")).alias("note")
+    )
+    if state is None:
+        return first
+    known = note_changes(
+        state.select(*keys, "note"),
+        changes.join(newcomers.select(*keys), keys, "left_anti"),
+        keys,
+        written_rows=written_rows,
+    )
+    return known.unionByName(first)
+
+
 def run_write_back(
     wh: Warehouse,
     sent: DataFrame,

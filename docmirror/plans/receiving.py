@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_LINK_BASE
-from docmirror.operators.receiver import apply_log
+from docmirror.operators.receiver import log_changes
 from docmirror.plans.warehouse import Warehouse
 
 
@@ -34,12 +34,19 @@ def run_receiver(
         fresh = fresh.join(answered.select("command_id"), "command_id", "left_anti")
     commands_path = wh.stage(version, "commands", fresh)
     staged = wh.read_path(commands_path)
-    targeted = staged.filter(F.col("action").isin("update", "delete")).count()
-    receipts, after = apply_log(staged, wh.read("doc_store"), link_base, targeted_rows=targeted)
+    per_action = {
+        r["action"]: r["n"]
+        for r in staged.groupBy("action").agg(F.count("*").alias("n")).collect()
+    }
+    targeted = per_action.get("update", 0) + per_action.get("delete", 0)
+    receipts, changed = log_changes(staged, wh.read("doc_store"), link_base, targeted_rows=targeted)
     tables = {
         "commands": commands_path,
         "receipts": wh.stage(version, "receipts", receipts),
-        "doc_store": wh.stage(version, "doc_store", after.drop("updated", "deleted")),
+        "doc_store": wh.stage_changes(
+            version, "doc_store", changed.drop("updated", "deleted"), ["doc_id"],
+            rows=targeted + per_action.get("create", 0),
+        ),
     }
     wh.commit(version, key, tables)
     return wh.read_path(tables["receipts"])

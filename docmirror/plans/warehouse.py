@@ -11,6 +11,12 @@ marker leaves nothing visible: re-running it rewrites its uncommitted folders.
 Markers carry a ``key`` (for example the cycle id), so a pass that finds its
 key already committed returns the committed result instead of applying the
 work twice.
+
+A large table changed in a few rows per pass is committed as an overlay: the
+latest snapshot plus delta folders that hold only the changed rows (one row
+per key). Readers apply the deltas, newest last, with a map-side anti join;
+once the deltas exceed a bound, the next commit writes a new snapshot. Each
+pass then writes in proportion to its changes, not to the table.
 """
 
 from __future__ import annotations
@@ -18,10 +24,15 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docmirror.config import DEFAULT_BROADCAST_ROWS
+from docmirror.operators.merge import overlay
+
 _COMMITS = "_commits"
 
 
@@ -32,6 +43,9 @@ class Warehouse:
     base: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    # A new snapshot is written once an overlay would hold more deltas or rows.
+    max_deltas: int = 8
+    max_delta_rows: int = DEFAULT_BROADCAST_ROWS
 
     # -- file system access through Hadoop, so any cluster file system works --
     def _path(self, path: str):
@@ -85,28 +99,78 @@ class Warehouse:
         return marker
 
     # -- tables --
-    def location(self, name: str) -> str | None:
-        """Folder of the latest committed version of ``name``, else its base table."""
+    def entry(self, name: str) -> str | dict | None:
+        """Latest committed version of ``name`` (a folder or an overlay), else its base."""
         for commit in reversed(self.commits()):
             if name in commit["tables"]:
                 return commit["tables"][name]
         return self.base.get(name)
 
     def has(self, name: str) -> bool:
-        return self.location(name) is not None
+        return self.entry(name) is not None
 
     def read_path(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def read(self, name: str) -> DataFrame:
-        """Latest committed version of ``name``; base tables are read with their schema."""
-        path = self.location(name)
-        if path is None:
-            raise KeyError(f"no version of table {name}")
+    def _read_folder(self, name: str, path: str) -> DataFrame:
         if path == self.base.get(name) and name in self.schemas:
             return self.spark.read.schema(self.schemas[name]).parquet(path)
         return self.read_path(path)
 
+    def read(self, name: str) -> DataFrame:
+        """Latest committed version of ``name``; base tables are read with their schema."""
+        found = self.entry(name)
+        if found is None:
+            raise KeyError(f"no version of table {name}")
+        if isinstance(found, str):
+            return self._read_folder(name, found)
+        snapshot = self._read_folder(name, found["snapshot"])
+        if not found["deltas"]:
+            return snapshot
+        layers = [
+            self.read_path(d["path"]).withColumn("_layer", F.lit(i))
+            for i, d in enumerate(found["deltas"])
+        ]
+        keys = found["key"]
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), layers)
+        values = [c for c in stacked.columns if c not in keys and c != "_layer"]
+        newest = stacked.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), "_layer").alias("_row")
+        ).select(*keys, "_row.*")
+        rows = sum(d["rows"] for d in found["deltas"])
+        return overlay(snapshot, newest, keys, self.max_delta_rows, rows)
+
+    def stage_changes(
+        self, version: int, name: str, changed: DataFrame, key: list[str], rows: int | None = None
+    ) -> str | dict:
+        """Stage the next version of ``name`` from its changed rows (one per key).
+
+        ``rows`` bounds the changed rows; when unknown they are written first
+        and counted. The result is an overlay entry, or a new snapshot folder
+        when the overlay would grow past its bounds.
+        """
+        found = self.entry(name)
+        if found is None:
+            return self.stage(version, name, changed)
+        path = None
+        if rows is None:
+            path = self.stage(version, f"{name}_changes", changed)
+            changed = self.read_path(path)
+            rows = changed.count()
+        current = (
+            found if isinstance(found, dict) else {"snapshot": found, "deltas": [], "key": key}
+        )
+        total = rows + sum(d["rows"] for d in current["deltas"])
+        if len(current["deltas"]) >= self.max_deltas or total > self.max_delta_rows:
+            full = overlay(self.read(name), changed, key, self.max_delta_rows, rows)
+            return self.stage(version, name, full)
+        path = path or self.stage(version, f"{name}_changes", changed)
+        return {
+            "snapshot": current["snapshot"],
+            "deltas": current["deltas"] + [{"path": path, "rows": rows}],
+            "key": key,
+        }
+
     def history(self, name: str) -> DataFrame | None:
         """All committed versions of an append-only table, unioned."""
         paths = [c["tables"][name] for c in self.commits() if name in c["tables"]]

@@ -92,3 +92,23 @@ def test_one_origin_leaves_others_untouched(spark, scratch_dir):
     notes = {r.user_id: r.note for r in wh.read("accounts").collect()}
     assert notes[2] == "keep" and notes[1].endswith("#ann")
     assert wh.read("accounts").filter(F.col("user_id") == 2).first().status == "active"
+
+
+def test_versions_are_overlays_until_compacted(spark, scratch_dir):
+    wh = builders.warehouse(
+        spark, scratch_dir, [builders.account(1, "vps1", "ann", "/sub/1", None)],
+        [builders.doc("K1"), builders.doc("K2")],
+    )
+    wh.max_deltas = 2
+    bodies = ["a", "b", "c", "d"]
+    for cycle, body in enumerate(bodies, start=1):
+        fetches = builders.fetches(spark, [builders.fetch(cycle, URL, body, cycle=cycle)])
+        run_account_pass(wh, builders.origins(spark), fetches, cycle)
+        entry = wh.entry("doc_store")
+        if cycle <= 2:
+            assert isinstance(entry, dict) and len(entry["deltas"]) == cycle
+        if cycle == 3:
+            assert isinstance(entry, str)  # compacted into a new snapshot
+    store = {r.doc_id: r.body for r in wh.read("doc_store").collect()}
+    assert len(store) == 3 and store["K1"] == "b" and store["K2"] == "b"
+    assert sorted(store.values()).count("d") == 1
