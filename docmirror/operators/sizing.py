@@ -3,20 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from docmirror.config import DEFAULT_BROADCAST_ROWS
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows, reading no more than that."""
     return df.limit(max_rows + 1).count() <= max_rows
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is proven small, else unchanged.
-
-    Above the bound the join falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast once the real size is known.
-    """
-    return F.broadcast(df) if fits(df, max_rows) else df

@@ -47,7 +47,6 @@ def decide_outcomes(
     cycle_id: int,
     key_cols: list[str],
     link_base: str = DEFAULT_LINK_BASE,
-    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Outcome, final doc id, new note, title and content of every planned row.
 

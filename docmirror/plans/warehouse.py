@@ -46,6 +46,8 @@ class Warehouse:
     # A new snapshot is written once an overlay would hold more deltas or rows.
     max_deltas: int = 8
     max_delta_rows: int = DEFAULT_BROADCAST_ROWS
+    # Markers never change once published, so each is read only once.
+    _markers: dict = field(default_factory=dict, repr=False)
 
     # -- file system access through Hadoop, so any cluster file system works --
     def _path(self, path: str):
@@ -81,7 +83,10 @@ class Warehouse:
             return []
         names = [s.getPath().getName() for s in fs.listStatus(self._path(folder))]
         markers = sorted(n for n in names if n.endswith(".json"))
-        return [json.loads(self._read_text(f"{folder}/{n}")) for n in markers]
+        for name in markers:
+            if name not in self._markers:
+                self._markers[name] = json.loads(self._read_text(f"{folder}/{name}"))
+        return [self._markers[n] for n in markers]
 
     def find(self, key: str) -> dict | None:
         for commit in self.commits():
