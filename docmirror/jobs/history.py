@@ -21,7 +21,9 @@ def change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Why content is or is not usable per origin, judged on each URL's latest fetch."""
-    return reports.fetch_health(content.latest_fetches(read_table(spark, folder, "fetches")))
+    return reports.fetch_health(
+        content.latest_fetches(read_table(spark, folder, "fetches"), details=True)
+    )
 
 
 def read_accounts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,12 +30,17 @@ def fingerprint_fetches(fetches: DataFrame) -> DataFrame:
 
 
 def latest_fetches(
-    fetches: DataFrame, with_body: bool = False, by: list[str] | None = None
+    fetches: DataFrame,
+    with_body: bool = False,
+    by: list[str] | None = None,
+    details: bool = False,
 ) -> DataFrame:
-    """Each URL's latest fetch, with ``usable``, ``content_hash`` and status details.
+    """Each URL's latest fetch, with ``usable`` and ``content_hash``.
 
     ``by`` adds grouping columns, for example ``cycle_id`` for the latest fetch
-    of a URL within each cycle.
+    of a URL within each cycle. ``details`` adds the fetch's ``origin`` and an
+    ``empty_body`` flag for health reports; plan jobs leave them out so the
+    shuffle carries only what they use.
 
     ``max_by`` over a struct is a partial aggregate, so a hot URL is combined
     map-side instead of landing whole in one task. Exact repeated rows tie on
@@ -46,13 +51,12 @@ def latest_fetches(
         F.col("fetch_id"),
         F.col("fetched_at"),
         F.col("status"),
-        F.col("origin"),
         is_usable.alias("usable"),
         F.when(is_usable, fingerprint("body")).alias("content_hash"),
-        ((F.col("status") < 400) & (F.col("body").isNull() | (F.col("body") == ""))).alias(
-            "empty_body"
-        ),
     ]
+    if details:
+        empty = (F.col("status") < 400) & (F.col("body").isNull() | (F.col("body") == ""))
+        fields += [F.col("origin"), empty.alias("empty_body")]
     if with_body:
         fields.append(F.when(is_usable, F.col("body")).alias("content"))
     keys = list(by or []) + ["url"]

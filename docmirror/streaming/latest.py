@@ -28,7 +28,7 @@ def latest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         return
     key, version = slot
     current = wh.read("latest") if wh.has("latest") else None
-    arrived = latest_fetches(batch).select(*COLUMNS)
+    arrived = latest_fetches(batch, details=True).select(*COLUMNS)
     wh.commit(version, key, {"latest": wh.stage(version, "latest", merge_latest(current, arrived))})
 
 

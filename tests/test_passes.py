@@ -112,3 +112,32 @@ def test_versions_are_overlays_until_compacted(spark, scratch_dir):
     store = {r.doc_id: r.body for r in wh.read("doc_store").collect()}
     assert len(store) == 3 and store["K1"] == "b" and store["K2"] == "b"
     assert sorted(store.values()).count("d") == 1
+
+
+def test_a_pass_that_dies_before_its_commit_leaves_nothing(spark, scratch_dir):
+    import pytest
+
+    from docmirror.plans.warehouse import Warehouse
+
+    wh = builders.warehouse(
+        spark, scratch_dir, [builders.account(1, "vps1", "ann", "/sub/1", None)], [builders.doc("K1")]
+    )
+    fetches = builders.fetches(spark, [builders.fetch(1, URL, "alpha")])
+    real_commit = Warehouse.commit
+
+    def crash(self, *args, **kwargs):
+        raise RuntimeError("driver lost before the marker was written")
+
+    Warehouse.commit = crash
+    try:
+        with pytest.raises(RuntimeError):
+            run_account_pass(wh, builders.origins(spark), fetches, 1)
+    finally:
+        Warehouse.commit = real_commit
+    assert wh.commits() == []
+    assert [r.doc_id for r in wh.read("doc_store").collect()] == ["K1"]
+    assert wh.read("accounts").first().note is None
+    retry = Warehouse(spark, wh.root, base=wh.base, schemas=wh.schemas)  # a new attempt
+    row = run_account_pass(retry, builders.origins(spark), fetches, 1).first()
+    assert row.outcome == "created"
+    assert sorted(r.doc_id for r in retry.read("doc_store").collect()) == sorted(["K1", row.doc_id])
