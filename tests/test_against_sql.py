@@ -6,7 +6,7 @@ import pytest
 
 from docmirror.jobs import acks, audits, cycles, history, planning, receiver, sync
 from docmirror.jobs.sqlfiles import statements
-from tests.oracle import mismatch
+from tests.sql_check import mismatch
 
 JOBS = {
     name: getattr(module, name)

@@ -65,3 +65,31 @@ def test_reset_then_sync_creates_new_documents(spark, odd):
     vps1 = outcomes.filter(F.col("origin") == "vps1")
     assert vps1.filter(~F.col("outcome").isin("created", "invalid", "skip_no_url", "skip_no_content")).count() == 0
     assert vps1.filter(F.col("outcome") == "created").join(store_ids, "doc_id").count() == 0
+
+
+def test_encoded_commands_parse_back_to_the_change_set(spark, odd):
+    import json
+
+    from docmirror.config import DEFAULT_SECRET
+
+    commands = {r.user_id: r for r in plan_jobs.build_commands(spark, odd).collect()}
+    encoded = plan_jobs.encode_commands(spark, odd).collect()
+    assert len(encoded) == len(commands) > 0
+    for row in encoded:
+        sent, cmd = json.loads(row.body), commands[row.user_id]
+        if cmd.action == "create":
+            expected = {"action": "create", "username": cmd.name, "content": cmd.content}
+        else:
+            expected = {"action": "update", "doc_id": cmd.doc_id, "content": cmd.content}
+        assert sent == {**expected, "secret": DEFAULT_SECRET}
+
+
+def test_encoded_receipts_omit_null_members(spark, odd):
+    import json
+
+    from docmirror.jobs import receiver, sync
+
+    receipts = {r.command_id: r for r in sync.apply_command_log(spark, odd).collect()}
+    for row in receiver.encode_receipts(spark, odd).collect():
+        want = {k: receipts[row.command_id][k] for k in ("ok", "doc_id", "doc_link", "error")}
+        assert json.loads(row.reply) == {k: v for k, v in want.items() if v is not None}

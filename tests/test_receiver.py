@@ -28,6 +28,7 @@ def test_mixed_log(spark, scratch_dir):
         [builders.doc("K1", body="old"), builders.doc("K2"), builders.doc("K3", trashed=True)],
         builders.DOC_STORE,
     )
+    # A made-up mixed log, with a truncated body among the commands.
     rows = [
         ("a", 1, body(action="create")),
         ("b", 2, body(action="update", doc_id="K1")),

@@ -14,6 +14,7 @@ def listings(spark, rows):
 
 
 def test_listing_entries_and_skips(spark):
+    # Bodies below, broken ones included, are made up for the test.
     df = listings(
         spark,
         [
@@ -44,6 +45,7 @@ def commands(spark, bodies):
 
 def test_command_validation(spark):
     s = SECRET
+    # Command bodies, truncated and malformed ones included, are made up for the test.
     bodies = [
         None,
         "",
