@@ -46,7 +46,7 @@ def attach_patch(
     return untouched.unionByName(touched.select(*base.columns, *patch_cols))
 
 
-def merge_greatest(
+def greatest_changes(
     current: DataFrame | None,
     incoming: DataFrame,
     keys: list[str],
@@ -54,21 +54,22 @@ def merge_greatest(
     max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
     incoming_rows: int | None = None,
 ) -> DataFrame:
-    """Upsert ``incoming`` (one row per key) into ``current``: per key the row
-    with the greatest ``order`` wins, so late or repeated rows change nothing."""
+    """Rows of ``incoming`` (one per key) that win over ``current``: new keys,
+    and keys whose incoming ``order`` is greater. Late or repeated rows drop out.
+
+    Only the current rows of incoming keys are read (see ``touched_rows``).
+    """
     if current is None:
         return incoming
     values = [c for c in incoming.columns if c not in keys]
     arriving = incoming.select(*keys, F.struct(*values).alias("_in"))
-    merged = attach_patch(current, arriving, keys, max_broadcast_keys, incoming_rows)
-    newer = F.col("_in").isNotNull() & (
-        F.struct(*[F.col(f"_in.{c}") for c in order]) > F.struct(*[F.col(c) for c in order])
-    )
-    kept = merged.select(
-        *keys, *[F.when(newer, F.col(f"_in.{c}")).otherwise(F.col(c)).alias(c) for c in values]
+    now = current.select(*keys, F.struct(*order).alias("_now"))
+    met = touched_rows(now, arriving, keys, max_broadcast_keys, incoming_rows)
+    newer = met.filter(F.struct(*[F.col(f"_in.{c}") for c in order]) > F.col("_now")).select(
+        *keys, "_in.*"
     )
     fresh = arriving.join(current.select(*keys), keys, "left_anti").select(*keys, "_in.*")
-    return kept.unionByName(fresh)
+    return newer.unionByName(fresh)
 
 
 def touched_rows(

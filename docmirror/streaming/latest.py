@@ -2,7 +2,8 @@
 
 Each batch's latest row per URL is merged into the table by the greatest
 ``(fetched_at, fetch_id)``: a late row with a smaller key never replaces a
-newer one, and a repeated row is a tie between identical rows.
+newer one, and a repeated row is a tie between identical rows. Only the rows
+a batch changes are written (an overlay version of the table).
 """
 
 from __future__ import annotations
@@ -10,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmirror.operators.content import latest_fetches
-from docmirror.operators.merge import merge_greatest
+from docmirror.operators.merge import greatest_changes
 from docmirror.plans.warehouse import Warehouse
 from docmirror.streaming.common import once_per_batch, read_stream, run_available
 
 COLUMNS = ["url", "fetch_id", "fetched_at", "status", "usable", "content_hash", "origin", "empty_body"]
 
 
-def merge_latest(current: DataFrame | None, arrived: DataFrame) -> DataFrame:
-    """Latest row per URL of the current table and a batch's latest rows."""
-    return merge_greatest(current, arrived.select(*COLUMNS), ["url"], ["fetched_at", "fetch_id"])
+def latest_changes(current: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The rows of a batch's latest fetches that replace or extend the table."""
+    return greatest_changes(current, arrived.select(*COLUMNS), ["url"], ["fetched_at", "fetch_id"])
 
 
 def latest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -29,7 +30,8 @@ def latest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     key, version = slot
     current = wh.read("latest") if wh.has("latest") else None
     arrived = latest_fetches(batch, details=True).select(*COLUMNS)
-    wh.commit(version, key, {"latest": wh.stage(version, "latest", merge_latest(current, arrived))})
+    staged = wh.stage_changes(version, "latest", latest_changes(current, arrived), ["url"])
+    wh.commit(version, key, {"latest": staged})
 
 
 def track_latest_content(
