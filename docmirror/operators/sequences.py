@@ -41,11 +41,14 @@ def previous_value(
     """Add ``out``: ``value`` of the preceding row of the same ``key`` in ``order``.
 
     Null for a key's first row. Rows must be unique on ``(key, *order)``.
+    Without ``partitions`` the range shuffle uses the session's partition
+    count, which adaptive execution coalesces to the data's size.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [key, *order]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = (
+        df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ).sortWithinPartitions(*cols)
     ensure_checkpoint_dir(spark)
     # Fix the partition contents once; both passes below read the same split.
     ranged = ranged.checkpoint(eager=True)
