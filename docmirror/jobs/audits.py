@@ -45,13 +45,11 @@ def repair_drifted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Commands re-mirroring content into documents edited by hand."""
     from docmirror.operators.planning import plan_accounts
 
+    fetches = read_table(spark, folder, "fetches")
     planned = plan_accounts(
-        read_table(spark, folder, "accounts"),
-        read_table(spark, folder, "origins"),
-        read_table(spark, folder, "fetches"),
-        with_content=True,
+        read_table(spark, folder, "accounts"), read_table(spark, folder, "origins"), fetches
     )
-    return audits.repair_drifted_documents(planned, read_table(spark, folder, "doc_store"))
+    return audits.repair_drifted_documents(planned, read_table(spark, folder, "doc_store"), fetches)
 
 
 def overwritten_notes(spark: SparkSession, folder: str, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:

@@ -63,23 +63,22 @@ def removed_accounts(entries: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def repair_drifted_documents(planned: DataFrame, store: DataFrame) -> DataFrame:
+def repair_drifted_documents(planned: DataFrame, store: DataFrame, fetches: DataFrame) -> DataFrame:
     """Update commands that re-mirror current content into hand-edited documents.
 
     Change detection compares new content only with the note's fingerprint,
     so an account planned ``unchanged`` keeps a document whose body was edited
-    by hand. ``planned`` must carry ``content``; the store side is
-    fingerprinted before the join.
+    by hand. The store side is fingerprinted before the join, and bodies are
+    read back only for the drifted rows.
     """
+    from docmirror.operators.content import fetch_bodies
+
     unchanged = planned.filter(F.col("action") == "unchanged")
-    bodies = store.select("doc_id", fingerprint("body").alias("body_hash"))
-    return (
-        unchanged.join(bodies, "doc_id")
-        .filter(F.col("body_hash") != F.col("new_hash"))
-        .select(
-            "user_id", "origin", "username", "doc_id", "body_hash",
-            F.col("new_hash").alias("content_hash"), "content",
-        )
+    hashes = store.select("doc_id", fingerprint("body").alias("body_hash"))
+    drifted = unchanged.join(hashes, "doc_id").filter(F.col("body_hash") != F.col("new_hash"))
+    return drifted.join(fetch_bodies(fetches, drifted), "fetch_id", "left").select(
+        "user_id", "origin", "username", "doc_id", "body_hash",
+        F.col("new_hash").alias("content_hash"), "content",
     )
 
 

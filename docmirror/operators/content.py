@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.functions import fingerprint
+from docmirror.config import DEFAULT_BROADCAST_ROWS
+from docmirror.operators.sizing import fits
 from docmirror.sources import distinct_rows
 
 
@@ -31,7 +33,6 @@ def fingerprint_fetches(fetches: DataFrame) -> DataFrame:
 
 def latest_fetches(
     fetches: DataFrame,
-    with_body: bool = False,
     by: list[str] | None = None,
     details: bool = False,
 ) -> DataFrame:
@@ -57,8 +58,6 @@ def latest_fetches(
     if details:
         empty = (F.col("status") < 400) & (F.col("body").isNull() | (F.col("body") == ""))
         fields += [F.col("origin"), empty.alias("empty_body")]
-    if with_body:
-        fields.append(F.when(is_usable, F.col("body")).alias("content"))
     keys = list(by or []) + ["url"]
     latest = fetches.groupBy(*keys).agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id")).alias("latest")
@@ -70,3 +69,23 @@ def latest_content(fetches: DataFrame) -> DataFrame:
     return latest_fetches(fetches).select(
         "url", "fetch_id", "fetched_at", "status", "usable", "content_hash"
     )
+
+
+def fetch_bodies(
+    fetches: DataFrame,
+    wanted: DataFrame,
+    max_broadcast: int = DEFAULT_BROADCAST_ROWS,
+    wanted_rows: int | None = None,
+) -> DataFrame:
+    """``(fetch_id, content)`` of the fetches ``wanted`` names by ``fetch_id``.
+
+    Plans carry fingerprints, not bodies; the few bodies a pass writes are
+    read back here. When the wanted ids are proven few they are broadcast, so
+    the fetch scan is filtered map-side and only wanted bodies move.
+    """
+    ids = wanted.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
+    small = wanted_rows <= max_broadcast if wanted_rows is not None else fits(ids, max_broadcast)
+    hits = fetches.select("fetch_id", F.col("body").alias("content")).join(
+        F.broadcast(ids) if small else ids, "fetch_id", "left_semi"
+    )
+    return hits.distinct()

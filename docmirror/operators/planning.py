@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docmirror.config import DEFAULT_SECRET
 from docmirror.functions import resolve_url
 from docmirror.functions.urls import has_no_url
-from docmirror.operators.content import latest_fetches
+from docmirror.operators.content import fetch_bodies, latest_fetches
 from docmirror.operators.state import with_sync_state
 from docmirror.sources import distinct_rows
 
@@ -74,17 +74,26 @@ def plan_accounts(
     fetches: DataFrame,
     with_content: bool = False,
 ) -> DataFrame:
-    """Plan every distinct account row; keeps the account columns.
+    """Plan every distinct account row; keeps the account columns and ``fetch_id``.
 
-    With ``with_content`` the usable body of the latest fetch travels along as
-    ``content`` (needed to write documents); plan-only callers leave it out so
-    bodies are never shuffled.
+    The plan itself moves fingerprints only. With ``with_content`` the body of
+    the latest fetch is attached as ``content`` to the create and update rows
+    afterwards, read back by ``fetch_id`` (see ``fetch_bodies``).
     """
-    latest = latest_fetches(fetches, with_body=with_content)
-    cols = ["url", "fetch_id", "usable", "content_hash"] + (["content"] if with_content else [])
+    latest = latest_fetches(fetches).select("url", "fetch_id", "usable", "content_hash")
     keep = ["user_id", "origin", "username", "subscription_url", "note"]
     resolved = resolve_urls(distinct_rows(accounts, "accounts", keep), origins)
-    return decide_actions(attach_latest(resolved, latest.select(*cols)))
+    planned = decide_actions(attach_latest(resolved, latest))
+    return with_bodies(planned, fetches) if with_content else planned
+
+
+def with_bodies(planned: DataFrame, fetches: DataFrame, writes_rows: int | None = None) -> DataFrame:
+    """Attach ``content`` to the create and update rows of a plan (null elsewhere)."""
+    writes = planned.filter(F.col("action").isin("create", "update"))
+    bodies = fetch_bodies(fetches, writes, wanted_rows=writes_rows)
+    return writes.join(bodies, "fetch_id", "left").unionByName(
+        planned.filter(~F.col("action").isin("create", "update")), allowMissingColumns=True
+    )
 
 
 def plan_sync(accounts: DataFrame, origins: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from docmirror.functions import (
     note_hash,
 )
 from docmirror.operators import planning, reports
-from docmirror.operators.content import latest_fetches
+from docmirror.operators.content import fetch_bodies, latest_fetches
 from docmirror.operators.merge import touched_rows
 from docmirror.operators.receiver import APPLIED_COLUMNS, STORE_COLUMNS, with_bookkeeping
 from docmirror.plans.warehouse import Warehouse
@@ -79,6 +79,7 @@ def decide_outcomes(
         "outcome",
         "doc_id",
         "new_hash",
+        "fetch_id",
         F.col("note").alias("old_note"),
         F.when(writes, mirror_note(document_link("doc_id", link_base), "new_hash", "username")).alias(
             "new_note"
@@ -87,7 +88,6 @@ def decide_outcomes(
             F.col("outcome") == "created",
             document_title(F.concat(F.col("origin"), F.lit("_"), F.col("username"))),
         ).alias("title"),
-        F.when(writes, F.col("content")).alias("content"),
     )
 
 
@@ -97,6 +97,8 @@ def store_changes(
 ) -> DataFrame:
     """Changed store rows of a pass: updated bodies and created documents.
 
+    ``changes`` holds the pass's created and updated rows with ``content``.
+
     When several accounts update one id, the greatest ``tie_break`` wins. Only
     the updated documents are read back from the store (see ``touched_rows``).
     """
@@ -145,6 +147,16 @@ def note_changes(
     )
 
 
+def written_contents(changes: DataFrame, fetches: DataFrame, written_rows: int) -> DataFrame:
+    """Created and updated rows of a staged change set with their ``content``.
+
+    Bodies are read back from the fetches by ``fetch_id`` for these rows only.
+    """
+    writes = changes.filter(F.col("outcome").isin(*WRITES))
+    bodies = fetch_bodies(fetches, writes, wanted_rows=written_rows)
+    return writes.join(bodies, "fetch_id", "left")
+
+
 def outcome_sizes(changes: DataFrame) -> dict[str, int]:
     """Rows per outcome of a staged change set (one small aggregate)."""
     return {r["outcome"]: r["n"] for r in changes.groupBy("outcome").agg(F.count("*").alias("n")).collect()}
@@ -177,7 +189,7 @@ def run_account_pass(
     accounts = distinct_rows(wh.read("accounts"), "accounts")
     store = wh.read("doc_store")
     scope = accounts if origin is None else accounts.filter(F.col("origin") == F.lit(origin))
-    planned = planning.plan_accounts(scope, origins, fetches, with_content=True)
+    planned = planning.plan_accounts(scope, origins, fetches)
     changes_path = wh.stage(
         version, "changes", decide_outcomes(planned, store, cycle_id, ["user_id"], link_base)
         .withColumn("cycle_id", F.lit(cycle_id).cast("long")),
@@ -186,11 +198,12 @@ def run_account_pass(
     sizes = outcome_sizes(changes)
     updated, written = sizes.get("updated", 0), sizes.get("updated", 0) + sizes.get("created", 0)
     outcomes = changes.select(*_outcome_columns(True))
+    contents = written_contents(changes, fetches, written)
     tables = {
         "changes": changes_path,
         "doc_store": wh.stage_changes(
             version, "doc_store",
-            store_changes(store, changes, cycle_id, [F.col("user_id")], updated_rows=updated),
+            store_changes(store, contents, cycle_id, [F.col("user_id")], updated_rows=updated),
             ["doc_id"], rows=written,
         ),
         "accounts": wh.stage_changes(
@@ -274,9 +287,7 @@ def run_listing_pass(
         state = None
         newcomers = listed.select(*keys, "note")
     store = wh.read("doc_store")
-    latest = latest_fetches(fetches, with_body=True).select(
-        "url", "fetch_id", "usable", "content_hash", "content"
-    )
+    latest = latest_fetches(fetches).select("url", "fetch_id", "usable", "content_hash")
     planned = planning.decide_actions(
         planning.attach_latest(planning.resolve_urls(listed, origins), latest)
     )
@@ -291,13 +302,14 @@ def run_listing_pass(
         note_hash("old_note")
     )
     outcomes = changes.select(*_outcome_columns(False), hash_after.alias("hash_after"))
+    contents = written_contents(changes, fetches, written)
     tables = {
         "changes": changes_path,
         "doc_store": wh.stage_changes(
             version,
             "doc_store",
             store_changes(
-                store, changes, cycle_id, [F.col("origin"), F.col("username")], updated_rows=updated
+                store, contents, cycle_id, [F.col("origin"), F.col("username")], updated_rows=updated
             ),
             ["doc_id"],
             rows=written,
