@@ -16,6 +16,7 @@ from docmirror.config import DEFAULT_SECRET
 from docmirror.functions import resolve_url
 from docmirror.functions.urls import has_no_url
 from docmirror.operators.content import fetch_bodies, latest_fetches
+from docmirror.operators.sequences import ensure_checkpoint_dir
 from docmirror.operators.state import with_sync_state
 from docmirror.sources import distinct_rows
 
@@ -88,7 +89,15 @@ def plan_accounts(
 
 
 def with_bodies(planned: DataFrame, fetches: DataFrame, writes_rows: int | None = None) -> DataFrame:
-    """Attach ``content`` to the create and update rows of a plan (null elsewhere)."""
+    """Attach ``content`` to the create and update rows of a plan (null elsewhere).
+
+    Without a known number of writes the plan (narrow rows, no bodies) is
+    checkpointed first, so it is computed once and its writes counted cheaply.
+    """
+    if writes_rows is None:
+        ensure_checkpoint_dir(planned.sparkSession)
+        planned = planned.checkpoint(eager=True)
+        writes_rows = planned.filter(F.col("action").isin("create", "update")).count()
     writes = planned.filter(F.col("action").isin("create", "update"))
     bodies = fetch_bodies(fetches, writes, wanted_rows=writes_rows)
     return writes.join(bodies, "fetch_id", "left").unionByName(
