@@ -91,6 +91,20 @@ RECEIPTS = _struct(
     ("received_at", TimestampType()),
 )
 
+# One flattened account entry of a listing response.
+ACCOUNT_ENTRIES = StructType(
+    [
+        StructField("listing_id", LongType(), True),
+        StructField("pos", IntegerType(), True),
+        StructField("origin", StringType(), True),
+        StructField("cycle_id", LongType(), True),
+        StructField("username", StringType(), True),
+        StructField("subscription_url", StringType(), True),
+        StructField("note", StringType(), True),
+        StructField("user_status", StringType(), True),
+    ]
+)
+
 TABLES: dict[str, StructType] = {
     "origins": ORIGINS,
     "accounts": ACCOUNTS,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docmirror.plans.warehouse import Warehouse
+from docmirror.schemas import ACCOUNT_ENTRIES
 from docmirror.sources import read_accounts, unreadable_listings
 from docmirror.streaming.common import once_per_batch, read_stream, run_available
 
@@ -37,13 +38,6 @@ def ingest_listings(
 
 
 def entry_history(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every entry ingested so far (empty before the first batch)."""
     history = wh.history("entries")
-    if history is None:
-        return spark.createDataFrame([], read_accounts_schema(spark))
-    return history
-
-
-def read_accounts_schema(spark: SparkSession):
-    from docmirror.schemas import LISTINGS
-
-    return read_accounts(spark.createDataFrame([], LISTINGS)).schema
+    return spark.createDataFrame([], ACCOUNT_ENTRIES) if history is None else history

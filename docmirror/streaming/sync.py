@@ -23,14 +23,12 @@ from pyspark.sql import functions as F
 from docmirror.config import DEFAULT_LINK_BASE
 from docmirror.plans.passes import run_listing_pass
 from docmirror.plans.warehouse import Warehouse
+from docmirror.schemas import ACCOUNT_ENTRIES
 from docmirror.sources import read_accounts
 from docmirror.streaming.common import DEFAULT_INTERVAL, once_per_batch, read_stream, start
 
 _PASS = "listing-pass:"
-_ENTRY_SCHEMA = (
-    "listing_id bigint, pos int, origin string, cycle_id bigint, username string, "
-    "subscription_url string, note string, user_status string"
-)
+
 
 
 def inbox_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +85,7 @@ def run_ready_cycles(
     for cycle in pending:
         entries = cycle_entries(wh, cycle)
         if entries is None:  # only failed responses: no account is listed, nothing changes
-            entries = wh.spark.createDataFrame([], _ENTRY_SCHEMA)
+            entries = wh.spark.createDataFrame([], ACCOUNT_ENTRIES)
         run_listing_pass(
             wh, entries, origins, fetches.filter(F.col("cycle_id") == cycle), cycle, link_base
         )

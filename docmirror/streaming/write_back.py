@@ -67,7 +67,5 @@ def write_back_receipts(
     )
     if wh.has("write_backs"):
         return wh.read("write_backs")
-    return write_back_notes(
-        distinct_rows(accounts, "accounts"),
-        latest_acknowledged(match_receipts(sent, sent.sparkSession.createDataFrame([], stream.schema))),
-    )
+    nothing_acked = spark.createDataFrame([], "origin string, username string, note string")
+    return write_back_notes(distinct_rows(accounts, "accounts"), nothing_acked)

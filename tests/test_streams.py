@@ -184,3 +184,17 @@ def test_remote_acks_plans_do_not_depend_on_batching(spark, odd, scratch_dir):
         results.append(rows(planned, planned.columns))
     assert results[0] == results[1]
     assert any(r[-1] for r in results[0])  # some planned writes retry unacknowledged ones
+
+
+def test_streams_before_anything_arrived(spark, odd, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    got = ingest.ingest_listings(spark, landing, Warehouse(spark, os.path.join(scratch_dir, "a")))
+    assert got.count() == 0 and "user_status" in got.columns
+    accounts = read_table(spark, odd, "accounts")
+    written = write_back.write_back_receipts(
+        spark, landing, Warehouse(spark, os.path.join(scratch_dir, "b")), accounts,
+        read_table(spark, odd, "sent_commands"),
+    )
+    assert written.filter("changed").count() == 0
+    assert written.count() == distinct_rows(accounts, "accounts").count()
