@@ -198,3 +198,11 @@ class Warehouse:
 
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
+
+    def partition_values(self, path: str, column: str) -> list[str]:
+        """Values of ``column`` that have a partition folder below ``path``."""
+        fs, prefix = self._fs(path), f"{column}="
+        if not fs.exists(self._path(path)):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(self._path(path)) if s.isDirectory()]
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))

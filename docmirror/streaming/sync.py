@@ -32,14 +32,18 @@ _PASS = "listing-pass:"
 
 
 def inbox_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Commit a batch's account entries and the cycles its responses belong to."""
+    """Commit a batch's account entries, partitioned by cycle, and the cycles they list.
+
+    A cycle whose responses all failed lists no account and adds no folder;
+    skipping it changes no outcome, since its pass would have no rows.
+    """
     slot = once_per_batch(wh, "inbox", batch_id)
     if slot is None:
         return
     key, version = slot
     rows = batch.dropDuplicates(["listing_id"])
-    cycles = sorted(r[0] for r in rows.select("cycle_id").distinct().collect())
     path = wh.stage(version, "inbox", read_accounts(rows), partition_by=["cycle_id"])
+    cycles = sorted(int(v) for v in wh.partition_values(path, "cycle_id"))
     wh.commit(version, key, {"inbox": path}, {"cycles": cycles})
 
 
