@@ -1,9 +1,10 @@
-"""Keyed patches of large tables without shuffling their unchanged rows.
+"""Keyed changes to large tables without shuffling their unchanged rows.
 
-Rewriting a table version with a few changed rows would, as a plain join,
-shuffle every row of the table. When the set of changed keys is proven small
-it is broadcast instead: unchanged rows stream through a map-side anti join
-untouched, and only the changed rows meet the patch in a shuffle join.
+Applying a few changed rows to a table with a plain join would shuffle every
+row of the table. When the set of changed keys is proven small it is
+broadcast instead: the rows a change touches are found by a map-side semi
+join, unchanged rows pass a map-side anti join, and only the changed rows
+meet their change in a shuffle join. Above the bound, shuffle joins are used.
 """
 
 from __future__ import annotations
@@ -15,37 +16,6 @@ from docmirror.config import DEFAULT_BROADCAST_ROWS
 from docmirror.operators.sizing import fits
 
 
-def attach_patch(
-    base: DataFrame,
-    patch: DataFrame,
-    key: str | list[str],
-    max_broadcast_keys: int = DEFAULT_BROADCAST_ROWS,
-    patch_rows: int | None = None,
-) -> DataFrame:
-    """``base`` left-joined with ``patch`` (at most one patch row per key).
-
-    Patch columns are null on rows without a patch. ``patch_rows`` is an upper
-    bound of the patch's rows when the caller knows one; otherwise the patch
-    is counted (up to the bound), so it should be a written table.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    patch_cols = [c for c in patch.columns if c not in keys]
-    patch_keys = patch.select(*keys)
-    small = (
-        patch_rows <= max_broadcast_keys
-        if patch_rows is not None
-        else fits(patch_keys, max_broadcast_keys)
-    )
-    if not small:
-        return base.join(patch, keys, "left")
-    small = F.broadcast(patch_keys)
-    untouched = base.join(small, keys, "left_anti").select(
-        *base.columns, *[F.lit(None).cast(patch.schema[c].dataType).alias(c) for c in patch_cols]
-    )
-    touched = base.join(small, keys, "left_semi").join(patch, keys, "left")
-    return untouched.unionByName(touched.select(*base.columns, *patch_cols))
-
-
 def greatest_changes(
     current: DataFrame | None,
     incoming: DataFrame,
