@@ -198,3 +198,25 @@ def test_streams_before_anything_arrived(spark, odd, scratch_dir):
     )
     assert written.filter("changed").count() == 0
     assert written.count() == distinct_rows(accounts, "accounts").count()
+
+
+def test_sync_stream_with_a_processing_time_trigger(spark, odd, scratch_dir):
+    import time
+
+    listings = read_table(spark, odd, "listings")
+    landing = os.path.join(scratch_dir, "landing")
+    for cycle in (1, 2, 3):
+        listings.filter(F.col("cycle_id") == cycle).coalesce(1).write.mode("append").parquet(landing)
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), base={"doc_store": f"{odd}/doc_store.parquet"})
+    query = sync.sync_stream(
+        spark, landing, wh, read_table(spark, odd, "origins"), read_table(spark, odd, "fetches"),
+        available_now=False, interval="1 second",
+    )
+    try:
+        deadline = time.time() + 180
+        while time.time() < deadline and len(sync.committed_cycles(wh)) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    # cycle 3 stays open until a later cycle arrives
+    assert sync.committed_cycles(wh) == [1, 2]
