@@ -7,7 +7,7 @@ p AS (
          row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS rn
   FROM u),
 replay AS (
-  SELECT fetch_id, url, fetched_at, content_hash,
+  SELECT fetch_id, url, CAST(fetched_at AS TIMESTAMP) AS fetched_at, content_hash,
          CASE WHEN rn = 1 THEN 'create' WHEN prev <> content_hash THEN 'update' ELSE 'unchanged' END AS action
   FROM p)
 SELECT url, count(*) AS usable_fetches,
