@@ -129,6 +129,8 @@ class Warehouse:
             raise KeyError(f"no version of table {name}")
         if isinstance(found, str):
             return self._read_folder(name, found)
+        if "history" in found:
+            return self.history(name)
         snapshot = self._read_folder(name, found["snapshot"])
         if not found["deltas"]:
             return snapshot
@@ -176,11 +178,36 @@ class Warehouse:
             "key": key,
         }
 
+    def history_paths(self, name: str) -> list[str]:
+        """Folders holding an append-only table: its last compaction, then later versions."""
+        paths: list[str] = []
+        for commit in self.commits():
+            found = commit["tables"].get(name)
+            if isinstance(found, dict) and "history" in found:
+                paths = [found["history"]]
+            elif found is not None:
+                paths.append(found)
+        return paths
+
     def history(self, name: str) -> DataFrame | None:
         """All committed versions of an append-only table, unioned."""
-        paths = [c["tables"][name] for c in self.commits() if name in c["tables"]]
+        paths = self.history_paths(name)
         return self.spark.read.parquet(*paths) if paths else None
 
+    def compact_history(self, name: str, every: int = 64) -> bool:
+        """Rewrite an append-only table's folders into one once there are ``every``.
+
+        Readers keep reading the old folders until the compaction's marker is
+        published; nothing is deleted. Returns whether it compacted.
+        """
+        paths = self.history_paths(name)
+        if len(paths) < every:
+            return False
+        version = self.next_version()
+        merged = self.stage(version, f"{name}_history", self.spark.read.parquet(*paths))
+        self.commit(version, f"compact:{name}:{version}", {name: {"history": merged}})
+        return True
+
     def stage(
         self, version: int, name: str, df: DataFrame, partition_by: list[str] | None = None
     ) -> str:

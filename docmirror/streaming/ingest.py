@@ -15,7 +15,8 @@ from docmirror.sources import read_accounts, unreadable_listings
 from docmirror.streaming.common import once_per_batch, read_stream, run_available
 
 
-def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int, every: int = 64) -> None:
+    """Flatten one batch; compact the histories once they span ``every`` folders."""
     slot = once_per_batch(wh, "ingest", batch_id)
     if slot is None:
         return
@@ -26,6 +27,8 @@ def ingest_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         "quarantine": wh.stage(version, "quarantine", unreadable_listings(rows)),
     }
     wh.commit(version, key, tables, {"batch_id": batch_id})
+    for name in tables:
+        wh.compact_history(name, every)
 
 
 def ingest_listings(

@@ -26,6 +26,7 @@ def receive_batch(
     run_receiver(
         wh, read_commands(batch, secret), f"batch:{batch_id}", link_base, skip_answered=False
     )
+    wh.compact_history("receipts")
 
 
 def receive_commands(

@@ -27,3 +27,17 @@ def test_uncommitted_versions_are_invisible(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     wh.stage(1, "t", spark.createDataFrame([(1,)], "k long"))
     assert not wh.has("t") and wh.commits() == []
+
+
+def test_history_compaction_keeps_every_row(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    for i in range(3):
+        v = wh.next_version()
+        wh.commit(v, f"batch:{i}", {"log": wh.stage(v, "log", spark.createDataFrame([(i,)], "k long"))})
+    assert not wh.compact_history("log", every=4)
+    assert wh.compact_history("log", every=3)
+    assert len(wh.history_paths("log")) == 1
+    v = wh.next_version()
+    wh.commit(v, "batch:3", {"log": wh.stage(v, "log", spark.createDataFrame([(3,)], "k long"))})
+    assert len(wh.history_paths("log")) == 2
+    assert sorted(r.k for r in wh.history("log").collect()) == [0, 1, 2, 3]
