@@ -33,8 +33,10 @@ from docmirror.llm.suffixes import multikey_sort
 GRAM_BYTES = 25
 #: Suffixes sampled to place the splitters, for each bucket.
 SAMPLES_PER_BUCKET = 50
+#: Buckets that a task sorts one after another, so that it holds little at once.
+BUCKETS_PER_TASK = 4
 #: Strings compared within a task before they are sent on.
-_FLUSH = 1 << 21
+_FLUSH = 1 << 20
 
 _RECORDS = "bucket int, texts binary, counts binary, keys binary, ids binary, starts binary, known_keys binary, known_places binary"
 
@@ -163,6 +165,21 @@ def repeats_in_bucket(
     return run[found], shift[found]
 
 
+def _repeats_of(rows: list[dict[str, bytes]], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Document keys and packed spans of all repeats in a bucket, those known before it included."""
+
+    def column(name: str, dtype: type) -> np.ndarray:
+        return joined((row[name] for row in rows), dtype)
+
+    keys, starts = column("keys", np.int64), column("starts", np.int64)
+    known_keys, known_places = column("known_keys", np.int64), column("known_places", np.int64)
+    if not len(keys):
+        return known_keys, known_places
+    run, shift = repeats_in_bucket(column("texts", np.uint8), column("counts", np.int32), column("ids", np.int64), starts, length)
+    found_keys, found_places = _spans(keys[run], starts[run] + shift, length)
+    return np.append(found_keys, known_keys), np.append(found_places, known_places)
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bytes left after removing every string of ``length`` bytes that also starts earlier.
 
@@ -180,7 +197,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
     if length <= GRAM_BYTES:
         raise ValueError(f"strings need more than {GRAM_BYTES} bytes")
     source = keyed(docs, id_col, text_col)
-    count = partition_count(docs)
+    tasks = partition_count(docs)
+    count = tasks * BUCKETS_PER_TASK
 
     def grams(batch: pa.RecordBatch) -> Iterator[Entries]:
         keys = batch.column("key").to_numpy()
@@ -206,26 +224,18 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
             yield _pack(waiting, length, count, splitters)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells: dict[str, list[bytes]] = {}
+        buckets: dict[int, list[dict[str, bytes]]] = {}
         for batch in batches:
-            for name in batch.schema.names[1:]:
-                cells.setdefault(name, []).extend(batch.column(name).to_pylist())
-        if not cells:
-            return
-        keys, starts = joined(cells["keys"], np.int64), joined(cells["starts"], np.int64)
-        known_keys, known_places = joined(cells["known_keys"], np.int64), joined(cells["known_places"], np.int64)
-        if len(keys):
-            run, shift = repeats_in_bucket(
-                joined(cells["texts"], np.uint8), joined(cells["counts"], np.int32), joined(cells["ids"], np.int64), starts, length
-            )
-            found_keys, found_places = _spans(keys[run], starts[run] + shift, length)
-            known_keys, known_places = np.append(found_keys, known_keys), np.append(found_places, known_places)
-        if len(known_keys):
-            bounds, (k, p) = by_bucket(known_keys.view(np.uint64) % np.uint64(count), count, known_keys, known_places)
-            yield pa.record_batch(
-                [pa.array(np.arange(count, dtype=np.int32)), binaries(k, bounds), binaries(p, bounds)],
-                names=["bucket", "keys", "places"],
-            )
+            for row in batch.to_pylist():
+                buckets.setdefault(row["bucket"], []).append(row)
+        while buckets:
+            keys, places = _repeats_of(buckets.popitem()[1], length)
+            if len(keys):
+                bounds, (keys, places) = by_bucket(keys.view(np.uint64) % np.uint64(tasks), tasks, keys, places)
+                yield pa.record_batch(
+                    [pa.array(np.arange(tasks, dtype=np.int32)), binaries(keys, bounds), binaries(places, bounds)],
+                    names=["bucket", "keys", "places"],
+                )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,8 +244,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
                 own = cells[part.first_row : part.first_row + part.rows]
                 yield _result(batch.slice(part.first_row, part.rows), part.data, part.offsets, own)
 
-    sent = source.join(candidates, "key").mapInArrow(send, _RECORDS).repartitionById(count, "bucket")
-    repeated = by_document(sent.mapInArrow(compare, PLACED), count, np.int64)
+    sent = source.join(candidates, "key").mapInArrow(send, _RECORDS).repartitionById(tasks, "bucket")
+    repeated = by_document(sent.mapInArrow(compare, PLACED), tasks, np.int64)
     results = "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept_bytes binary"
     done = source.join(repeated, "key", "left").mapInArrow(remove, schema_with(source, results))
     return restored(done, docs, ["n_bytes", "n_removed", "removed", "kept_bytes"], id_col, text_col)
