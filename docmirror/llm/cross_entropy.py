@@ -169,16 +169,28 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
         keys = np.append(own_keys, keys[sizes > 0])
         sums = np.append(joined(cells["own_sums"], np.float64), sums)
         counts = np.append(own_counts, np.zeros(len(keys) - len(own_keys), dtype=np.int64))
-        documents, at = np.unique(keys, return_inverse=True)
+        bounds, columns = by_bucket(keys.view(np.uint64) % np.uint64(buckets), buckets, keys, sums, counts)
         yield pa.record_batch(
-            [pa.array(documents), pa.array(np.bincount(at, weights=sums)), pa.array(np.bincount(at, weights=counts).astype(np.int64))],
-            names=["key", "gain", "n"],
+            [pa.array(np.arange(buckets, dtype=np.int32)), *(binaries(column, bounds) for column in columns)],
+            names=["bucket", "own_keys", "own_sums", "own_counts"],
         )
 
-    sent = corpus.mapInArrow(send, "bucket int, pairs binary, keys binary, sizes binary, own_keys binary, own_sums binary, own_counts binary")
-    gains = sent.repartitionById(buckets, "bucket").mapInArrow(weigh, "key long, gain double, n long")
-    totals = gains.groupBy("key").agg(F.sum("gain").alias("gain"), F.sum("n").alias("n"))
-    return source.select("key", "id").join(totals, "key", "left").select(F.col("id").alias(id_col), (F.col("gain") / F.col("n")).alias("score"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells: dict[str, list[bytes]] = {"own_keys": [], "own_sums": [], "own_counts": []}
+        for batch in batches:
+            for name, found in cells.items():
+                found.extend(batch.column(name).to_pylist())
+        documents, at = np.unique(joined(cells["own_keys"], np.int64), return_inverse=True)
+        sums, counts = joined(cells["own_sums"], np.float64), joined(cells["own_counts"], np.int64)
+        yield pa.record_batch(
+            [pa.array(documents), pa.array(np.bincount(at, weights=sums) / np.bincount(at, weights=counts))], names=["key", "score"]
+        )
+
+    own = "own_keys binary, own_sums binary, own_counts binary"
+    sent = corpus.mapInArrow(send, f"bucket int, pairs binary, keys binary, sizes binary, {own}").repartitionById(buckets, "bucket")
+    parts = sent.mapInArrow(weigh, f"bucket int, {own}").repartitionById(buckets, "bucket")
+    scores = parts.mapInArrow(add_up, "key long, score double")
+    return source.select("key", "id").join(scores, "key", "left").select(F.col("id").alias(id_col), "score")
 
 
 def conversation_likeness(spark: SparkSession, folder: str) -> DataFrame:
