@@ -24,16 +24,16 @@ from pyspark.sql import functions as F
 from docmirror.llm.arrays import NON_BLANK, TextSlice, gram_hashes, mix, rolling_sums, span_hashes, text_slices, words_of
 from docmirror.llm.components import connected_components
 from docmirror.llm.documents import keyed, read
-from docmirror.llm.repeats import Entries, repeated_places
+from docmirror.llm.repeats import Entries, partition_count, repeated_places
 
 SHINGLE_WORDS = 5
 #: Minima of a signature, and the low bits kept of each.
-MINIMA = 256
+MINIMA = 512
 LOW_BITS = 4
 #: A pair of similarity 0.85 shares none of 24 bands of 4 minima once in 50 million times.
 BANDS, BAND_MINIMA = 24, 4
 #: Estimates this far below the threshold (five standard errors) rule a link out.
-MARGIN = 0.12
+MARGIN = 0.085
 #: Buckets up to this size have all their pairs considered at once.
 SMALL_BUCKET = 32
 #: Larger buckets are split into blocks of about this many members, and blocks meet in pairs.
@@ -62,9 +62,10 @@ def shingle_sets(part: TextSlice) -> Iterator[np.ndarray]:
 def minima_of(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of a set under each hash function."""
     least = np.full(MINIMA, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(shingles), 512):
-        part = shingles[at : at + 512]
-        np.minimum(least, (part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1), out=least)
+    for at in range(0, len(shingles), 128):
+        values = shingles[at : at + 128, None] * _FACTORS
+        values += _SHIFTS
+        np.minimum(least, values.min(axis=0), out=least)
     return least
 
 
@@ -116,9 +117,11 @@ def _explode_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         buckets = [np.frombuffer(cell, dtype=np.int64)[p] for cell, p in zip(batch.column("bands").to_pylist(), places, strict=True)]
         rows = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
         if len(rows):
+            short = np.frombuffer(b"".join(batch.column("bands").to_pylist()), dtype=np.uint64).astype(np.uint32)
+            marks = pa.array([row.tobytes() for row in short.reshape(-1, BANDS)], pa.binary())
             yield pa.record_batch(
-                [pa.array(np.concatenate(buckets)), *(batch.column(name).take(rows) for name in ("id", "size", "signature"))],
-                names=["bucket", "id", "size", "signature"],
+                [pa.array(np.concatenate(buckets)), *(batch.column(name).take(rows) for name in ("id", "size", "signature")), marks.take(rows)],
+                names=["bucket", "id", "size", "signature", "bands"],
             )
 
 
@@ -157,17 +160,19 @@ def _pairs(threshold: float, central: bool):
             ids, sizes = group.column("id").to_numpy(), group.column("size").to_numpy()
             labels, blocks = group.column("component").to_numpy(), group.column("block").to_numpy()
             bits = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+            bands = np.frombuffer(b"".join(group.column("bands").to_pylist()), dtype=np.uint32).reshape(len(ids), -1)
+            own = np.uint32(group.column("bucket")[0].as_py() & 0xFFFFFFFF)
             small = len(ids) <= SMALL_BUCKET
             if small != central and small:
                 continue
             apart = group.column("left")[0].as_py() != group.column("right")[0].as_py()
-            ones, others = [], []
+            ones, others, typical = [], [], None
             if central and not small:
                 if apart:
                     continue
                 step = max(len(ids) // 64, 1)
-                typical = int(np.argmax(sum(estimated_similarity(bits[i], bits) for i in range(0, len(ids), step))))
-                turns = [typical]
+                typical = [int(np.argmax(sum(estimated_similarity(bits[i], bits) for i in range(0, len(ids), step))))]
+                turns = typical
             else:
                 turns = range(len(ids))
             for i in turns:
@@ -177,7 +182,12 @@ def _pairs(threshold: float, central: bool):
                     rest = rest[labels[rest] != labels[i]]
                 if apart:
                     rest = rest[blocks[rest] != blocks[i]]
-                rest = rest[estimated_similarity(bits[i], bits[rest]) >= threshold - MARGIN] if len(rest) else rest
+                if len(rest) and turns is not typical:
+                    # the other buckets that hold the pair leave it to the first
+                    first = (bands[rest] == bands[i]).argmax(axis=1)
+                    rest = rest[bands[i][first] == own]
+                if len(rest):
+                    rest = rest[estimated_similarity(bits[i], bits[rest]) >= threshold - MARGIN]
                 ones.append(np.full(len(rest), ids[i]))
                 others.append(ids[rest])
             a, b = np.concatenate(ones), np.concatenate(others)
@@ -188,20 +198,31 @@ def _pairs(threshold: float, central: bool):
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                both = np.sort(np.frombuffer(x + y, dtype=np.uint64), kind="stable")
+    """The pairs whose full sets are similar enough.
+
+    A set goes once to each group of its partners, however many it meets there.
+    """
+    groups = F.lit(max(partition_count(pairs) // 8, 1))
+    asked = pairs.distinct().groupBy("a", F.pmod(F.xxhash64("b"), groups).alias("part")).agg(F.collect_list("b").alias("others"))
+    asked = asked.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
+    held = sets.select(F.pmod(F.xxhash64("id"), groups).alias("part"), F.col("id").alias("b"), F.col("shingles").alias("other"))
+
+    def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
+        known: dict[int, list[int]] = {}
+        for row, number in enumerate(others["b"].to_pylist()):
+            known.setdefault(number, []).append(row)
+        linked: list[tuple[int, int]] = []
+        for a, cell, partners in zip(ones["a"].to_pylist(), ones["one"], ones["others"].to_pylist(), strict=True):
+            one = np.frombuffer(cell.as_buffer(), dtype=np.uint64)
+            for b, row in ((b, row) for b in partners for row in known.get(b, ())):
+                both = np.sort(np.append(one, np.frombuffer(others["other"][row].as_buffer(), dtype=np.uint64)), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * common >= percent * (len(both) - common))
-            yield pa.record_batch([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked))
+                if 100 * common >= percent * (len(both) - common):
+                    linked.append((a, b))
+        columns = zip(*linked, strict=True) if linked else ((), ())
+        return pa.table([pa.array(column, pa.int64()) for column in columns], names=["a", "b"])
 
-    return pairs.distinct().join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    return asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,7 +251,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     members = (
         distinct.join(shared, "id")
         .select("id", "size", "signature", "bands", "places")
-        .mapInArrow(_explode_bands, "bucket long, id long, size long, signature binary")
+        .mapInArrow(_explode_bands, "bucket long, id long, size long, signature binary, bands binary")
         .checkpoint()
     )
     shingled = source.join(distinct.select("key", "id").join(members.select("id").distinct(), "id").select("key"), "key")
@@ -243,7 +264,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         members.join(crowded, "bucket", "left")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("bucket", "id", "size", "signature", "block", F.least("block", "meets").alias("left"), F.greatest("block", "meets").alias("right"))
+        .select("bucket", "id", "size", "signature", "bands", "block", F.least("block", "meets").alias("left"), F.greatest("block", "meets").alias("right"))
     )
 
     def candidates(rows: DataFrame, central: bool) -> DataFrame:
