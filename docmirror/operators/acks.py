@@ -135,9 +135,10 @@ def write_back_notes(accounts: DataFrame, notes: DataFrame) -> DataFrame:
     Keeps every account column, adds ``old_note`` and ``changed``. Keys are
     compared exactly; render keys without an account add no rows.
     """
-    new = notes.select("origin", "username", F.col("note").alias("_new_note"))
+    new = notes.select("origin", "username", F.col("note").alias("_new_note"), F.lit(True).alias("_matched"))
     joined = accounts.join(new, ["origin", "username"], "left")
-    changed = F.col("_new_note").isNotNull()
+    # an acknowledged update without a document id renders a null note, which still replaces the old one
+    changed = F.coalesce(F.col("_matched"), F.lit(False))
     return joined.select(
         *[
             F.when(changed, F.col("_new_note")).otherwise(F.col("note")).alias("note")
