@@ -197,15 +197,29 @@ def _pairs(threshold: float, central: bool):
     return propose
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+def _full(cell: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(cell, dtype=np.uint64)
 
-    A set goes once to each group of its partners, however many it meets there.
+
+def _brief(cell: pa.Buffer) -> np.ndarray:
+    """Short hashes told apart by their turn, so that repeated ones count as often as both sets hold them."""
+    short = np.frombuffer(cell, dtype=np.uint16)
+    turns = np.arange(len(short)) - np.searchsorted(short, short)
+    return (short.astype(np.uint64) << np.uint64(32)) | turns.astype(np.uint64)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, brief: bool = False) -> DataFrame:
+    """The pairs whose sets are similar enough, on full hashes or, if ``brief``, on short ones.
+
+    Short hashes never make two sets look less alike than they are, so they
+    only rule pairs out. A set goes once to each group of its partners,
+    however many it meets there.
     """
+    column, hashes = ("brief", _brief) if brief else ("shingles", _full)
     groups = F.lit(max(partition_count(pairs) // 8, 1))
     asked = pairs.distinct().groupBy("a", F.pmod(F.xxhash64("b"), groups).alias("part")).agg(F.collect_list("b").alias("others"))
-    asked = asked.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
-    held = sets.select(F.pmod(F.xxhash64("id"), groups).alias("part"), F.col("id").alias("b"), F.col("shingles").alias("other"))
+    asked = asked.join(sets.select(F.col("id").alias("a"), F.col(column).alias("one")), "a")
+    held = sets.select(F.pmod(F.xxhash64("id"), groups).alias("part"), F.col("id").alias("b"), F.col(column).alias("other"))
 
     def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
         known: dict[int, list[int]] = {}
@@ -213,9 +227,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             known.setdefault(number, []).append(row)
         linked: list[tuple[int, int]] = []
         for a, cell, partners in zip(ones["a"].to_pylist(), ones["one"], ones["others"].to_pylist(), strict=True):
-            one = np.frombuffer(cell.as_buffer(), dtype=np.uint64)
+            one = hashes(cell.as_buffer())
             for b, row in ((b, row) for b in partners for row in known.get(b, ())):
-                both = np.sort(np.append(one, np.frombuffer(others["other"][row].as_buffer(), dtype=np.uint64)), kind="stable")
+                both = np.sort(np.append(one, hashes(others["other"][row].as_buffer())), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 if 100 * common >= percent * (len(both) - common):
                     linked.append((a, b))
@@ -255,7 +269,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         .checkpoint()
     )
     shingled = source.join(distinct.select("key", "id").join(members.select("id").distinct(), "id").select("key"), "key")
-    sets = shingled.select("id", "text").mapInArrow(_sets, "id long, shingles binary").distinct().checkpoint()
+    sets = shingled.select("id", "text").mapInArrow(_sets, "id long, shingles binary, brief binary").distinct().checkpoint()
 
     # a bucket too large for one task is met by pairs of its blocks
     crowded = members.groupBy("bucket").count().where(F.col("count") > BLOCK)
@@ -274,7 +288,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     links = _confirmed(candidates(placed.withColumn("component", F.col("id")), central=True), sets, percent)
     first = connected_components(links)
     labelled = placed.join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = _confirmed(candidates(labelled, central=False), sets, percent)
+    # most of these are just too different, which short hashes tell for a quarter of the bytes
+    likely = _confirmed(candidates(labelled, central=False), sets, percent, brief=True)
+    more = _confirmed(likely, sets, percent)
 
     alike = distinct.select("mark", "size", F.col("id").alias("b"))
     twins = signed.where("id is not null").join(alike, ["mark", "size"]).select(F.col("id").alias("a"), "b")
@@ -289,8 +305,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column("text"), limit=1 << 18):
-            shingles = [s.tobytes() for s in shingle_sets(part)]
-            yield pa.record_batch([batch.column("id").slice(part.first_row, part.rows), pa.array(shingles, pa.binary())], names=["id", "shingles"])
+            sets = list(shingle_sets(part))
+            columns = [[s.tobytes() for s in sets], [np.sort(mix(s).astype(np.uint16)).tobytes() for s in sets]]
+            ids = batch.column("id").slice(part.first_row, part.rows)
+            yield pa.record_batch([ids, *(pa.array(column, pa.binary()) for column in columns)], names=["id", "shingles", "brief"])
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
