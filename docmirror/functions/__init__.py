@@ -5,6 +5,7 @@ whole-stage code generation and never leave the JVM.
 """
 
 from docmirror.functions.fingerprint import fingerprint
+from docmirror.functions.json import is_json, json_value
 from docmirror.functions.notes import (
     DOC_ID_PATTERN,
     HASH_PATTERN,
@@ -25,6 +26,8 @@ __all__ = [
     "document_title",
     "fingerprint",
     "fresh_doc_id",
+    "is_json",
+    "json_value",
     "mirror_note",
     "note_doc_id",
     "note_hash",

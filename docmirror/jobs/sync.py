@@ -1,11 +1,11 @@
 """Jobs that run sync passes and commit new table versions.
 
 Each job works in its own warehouse below the session's shared folder
-(``spark.checkpoint.dir``), keyed by the job and the input folder: version 0
+(``spark.checkpoint.dir``), keyed by the job and the input files: version 0
 of ``accounts`` and ``doc_store`` are the input tables themselves (never
 copied), and every pass commits new versions next to them. Running a job
-again finds its pass committed and returns that result, so a re-run creates
-no second document.
+again on unchanged tables finds its pass committed and returns that result,
+so a re-run creates no second document; changed tables are read anew.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from docmirror.plans.passes import run_account_pass, run_listing_pass, run_reset
 from docmirror.plans.receiving import run_receiver
 from docmirror.plans.warehouse import Warehouse
 from docmirror.schemas import TABLES
-from docmirror.sources import distinct_rows, read_accounts, read_commands, read_table, table_path
+from docmirror.sources import distinct_rows, read_accounts, read_commands, read_table, table_path, table_state
 from docmirror.sources.listings import unreadable_listings as quarantine
 
 # The single pass of a batch job is cycle 1 of its warehouse.
@@ -32,8 +32,9 @@ FIRST_CYCLE = 1
 DEFAULT_ORIGIN = "vps1"
 
 
-def job_warehouse(spark: SparkSession, job: str, folder: str) -> Warehouse:
-    digest = hashlib.sha1(f"{__version__}|{folder}".encode()).hexdigest()[:16]
+def job_warehouse(spark: SparkSession, job: str, folder: str, inputs: str = "") -> Warehouse:
+    """The warehouse of a job over a folder, or over one state of its ``inputs``."""
+    digest = hashlib.sha1(f"{__version__}|{folder}|{inputs}".encode()).hexdigest()[:16]
     base = {name: table_path(folder, name) for name in ("accounts", "doc_store")}
     return Warehouse(
         spark,
@@ -43,8 +44,13 @@ def job_warehouse(spark: SparkSession, job: str, folder: str) -> Warehouse:
     )
 
 
+def _current_warehouse(spark: SparkSession, job: str, folder: str) -> Warehouse:
+    """A job's warehouse over the tables as they are now; changed tables start a new one."""
+    return job_warehouse(spark, job, folder, table_state(spark, folder))
+
+
 def _sync_pass(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
-    wh = job_warehouse(spark, "sync-cycle", folder)
+    wh = _current_warehouse(spark, "sync-cycle", folder)
     outcomes = run_account_pass(
         wh, read_table(spark, folder, "origins"), read_table(spark, folder, "fetches"), FIRST_CYCLE
     )
@@ -94,7 +100,7 @@ def second_pass_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_one_origin(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """The pass of one panel only, against the shared document store."""
-    wh = job_warehouse(spark, f"sync-origin-{origin}", folder)
+    wh = _current_warehouse(spark, f"sync-origin-{origin}", folder)
     outcomes = run_account_pass(
         wh,
         read_table(spark, folder, "origins"),
@@ -107,13 +113,13 @@ def sync_one_origin(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIG
 
 def reset_notes(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Every note of one origin emptied, committed as the next accounts version."""
-    wh = job_warehouse(spark, f"reset-{origin}", folder)
+    wh = _current_warehouse(spark, f"reset-{origin}", folder)
     return run_reset(wh, origin).select("user_id", "origin", "username", "note", "old_note")
 
 
 def reset_and_resync(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
     """Reset one origin's notes, then run a pass: its accounts get new documents."""
-    wh = job_warehouse(spark, f"reset-resync-{origin}", folder)
+    wh = _current_warehouse(spark, f"reset-resync-{origin}", folder)
     run_reset(wh, origin)
     outcomes = run_account_pass(
         wh, read_table(spark, folder, "origins"), read_table(spark, folder, "fetches"), FIRST_CYCLE
@@ -130,7 +136,7 @@ def sync_listing_cycle(spark: SparkSession, folder: str, cycle_id: int | None =
     """One pass straight from a cycle's raw listings (default: the last cycle)."""
     listings = read_table(spark, folder, "listings")
     k = last_cycle(listings) if cycle_id is None else cycle_id
-    wh = job_warehouse(spark, f"listing-cycle-{k}", folder)
+    wh = _current_warehouse(spark, f"listing-cycle-{k}", folder)
     entries = read_accounts(listings.filter(F.col("cycle_id") == k))
     fetches = read_table(spark, folder, "fetches").filter(F.col("cycle_id") == k)
     outcomes = run_listing_pass(wh, entries, read_table(spark, folder, "origins"), fetches, k)
@@ -138,7 +144,7 @@ def sync_listing_cycle(spark: SparkSession, folder: str, cycle_id: int | None =
 
 
 def _receiver(spark: SparkSession, folder: str, job: str, *actions: str) -> tuple[Warehouse, DataFrame]:
-    wh = job_warehouse(spark, job, folder)
+    wh = _current_warehouse(spark, job, folder)
     commands = read_commands(read_table(spark, folder, "raw_commands"))
     if actions:
         commands = commands.filter(F.col("action").isin(*actions))
@@ -193,7 +199,7 @@ def write_back_notes(spark: SparkSession, folder: str) -> DataFrame:
     """Acknowledged notes written into the next accounts version."""
     from docmirror.plans.passes import run_write_back
 
-    wh = job_warehouse(spark, "write-back", folder)
+    wh = _current_warehouse(spark, "write-back", folder)
     written = run_write_back(
         wh, read_table(spark, folder, "sent_commands"), read_table(spark, folder, "receipts")
     )
@@ -202,7 +208,7 @@ def write_back_notes(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreadable_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Unreadable listing responses, written to a quarantine side table."""
-    wh = job_warehouse(spark, "quarantine", folder)
+    wh = _current_warehouse(spark, "quarantine", folder)
     done = wh.find("quarantine")
     if done is None:
         version = wh.next_version()

@@ -59,8 +59,10 @@ def latest_fetches(
         empty = (F.col("status") < 400) & (F.col("body").isNull() | (F.col("body") == ""))
         fields += [F.col("origin"), empty.alias("empty_body")]
     keys = list(by or []) + ["url"]
-    latest = fetches.groupBy(*keys).agg(
-        F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id")).alias("latest")
+    # hashed in a step of its own: the aggregation would sort whole bodies otherwise
+    hashed = fetches.select(*keys, F.struct(*fields).alias("fetch"))
+    latest = hashed.groupBy(*keys).agg(
+        F.max_by("fetch", F.struct("fetch.fetched_at", "fetch.fetch_id")).alias("latest")
     )
     return latest.select(*keys, "latest.*")
 

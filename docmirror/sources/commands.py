@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_SECRET
+from docmirror.functions import is_json, json_value
 from docmirror.schemas import COMMAND_BODY_DDL
 
 ACTIONS = ("create", "update", "delete")
@@ -31,13 +32,11 @@ def _as_string(member: Column) -> Column:
 
 def decode_commands(raw: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Validate every raw row (repeats included) and decode accepted ones."""
-    parsed = F.try_parse_json(F.col("body"))
-    members = F.try_variant_get(parsed, "$", COMMAND_BODY_DDL)
+    members = json_value(F.col("body"), COMMAND_BODY_DDL)
     staged = raw.select(
         "command_id",
         "seq",
         F.col("body"),
-        parsed.alias("_json"),
         members.alias("_m"),
     )
     m = F.col("_m")
@@ -48,9 +47,10 @@ def decode_commands(raw: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
         .otherwise(action_text)
     )
     secret_ok = _is_string(m["secret"]) & (F.coalesce(_as_string(m["secret"]), F.lit("")) == secret)
+    is_null = F.trim(F.col("body"), F.lit(" \t\r\n")) == "null"
     error = (
         F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("No body"))
-        .when(F.col("_json").isNull() | F.is_variant_null(F.col("_json")), F.lit("Invalid JSON"))
+        .when(m.isNull() & (~is_json(F.col("body")) | is_null), F.lit("Invalid JSON"))
         .when(m.isNull() | ~secret_ok, F.lit("Unauthorized"))
         .when(
             ~F.coalesce(_is_string(m["action"]) & action_text.isin(*ACTIONS), F.lit(False)),

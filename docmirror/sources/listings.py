@@ -10,24 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docmirror.functions.json import JSON_OPTIONS, is_json, json_value
 from docmirror.schemas import LISTING_ENTRY_DDL
 
 
 def listing_users() -> Column:
-    """The ``users`` array of a listing body as JSON values, null when unreadable."""
-    parsed = F.try_parse_json(F.col("body"))
-    return F.try_variant_get(parsed, "$.users", "array<variant>")
+    """The ``users`` array of a listing body, each entry as its JSON text; null when unreadable."""
+    return json_value(F.col("body"), "struct<users: array<string>>")["users"]
 
 
 def listing_reason() -> Column:
     """Why a listing response yields no accounts, null when it is readable."""
     status = F.col("status")
-    parsed = F.try_parse_json(F.col("body"))
     return (
         F.when(status.isNull(), F.lit("no_response"))
         .when(status >= 400, F.lit("http_error"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(listing_users().isNull(), F.lit("no_users"))
+        .when(listing_users().isNotNull(), F.lit(None).cast("string"))
+        .when(is_json(F.col("body")), F.lit("no_users"))
+        .otherwise(F.lit("not_json"))
     )
 
 
@@ -68,7 +68,7 @@ def read_accounts(listings: DataFrame) -> DataFrame:
         "pos",
         "origin",
         "cycle_id",
-        F.try_variant_get(F.col("entry"), "$", LISTING_ENTRY_DDL).alias("entry"),
+        F.when(F.col("entry").startswith("{"), F.from_json(F.col("entry"), LISTING_ENTRY_DDL, JSON_OPTIONS)).alias("entry"),
     )
     return entries.filter(F.col("entry").isNotNull()).select(
         "listing_id",

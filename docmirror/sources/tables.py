@@ -21,6 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def table_state(spark: SparkSession, folder: str) -> str:
+    """Path, length and modification time of every file of the known tables in ``folder``."""
+    files = []
+    for name in sorted(TABLES):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            listed = fs.listFiles(path, True)
+            while listed.hasNext():
+                file = listed.next()
+                files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(files))
+
+
 def distinct_rows(df: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:
     """Drop exact repeats of a table's rows, keeping ``columns`` (default: all).
 

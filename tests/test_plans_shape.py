@@ -27,3 +27,12 @@ def test_no_python_and_no_cartesian(spark, sf001, job):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(planning.plan_sync(spark, sf001))
     assert "data_limit" not in text and "used_traffic" not in text
+
+
+@pytest.mark.parametrize("job", [planning.plan_sync, planning.latest_content, cycles.cycle_plans], ids=lambda j: j.__name__)
+def test_bodies_are_hashed_before_any_sort_or_exchange(spark, sf001, job):
+    lines = plan_text(job(spark, sf001)).splitlines()
+    assert not [line for line in lines if "body#" in line and ("Sort " in line or "Exchange " in line)]
+    hashes = [at for at, line in enumerate(lines) if "md5(" in line]
+    moves = [at for at, line in enumerate(lines) if "Sort [" in line or "SortAggregate" in line]
+    assert hashes and all("Project" in lines[at] for at in hashes) and max(hashes) > min(moves, default=-1)

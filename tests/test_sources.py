@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from docmirror.schemas import LISTINGS, RAW_COMMANDS
 from docmirror.sources import read_accounts, read_commands, unreadable_listings
 
@@ -85,3 +87,32 @@ def test_redelivered_commands_count_once(spark):
     body = f'{{"secret":"{SECRET}","action":"delete","doc_id":"D1"}}'
     df = spark.createDataFrame([("c1", 1, body), ("c1", 1, body)], RAW_COMMANDS)
     assert read_commands(df, SECRET).count() == 1
+
+
+def test_bodies_of_any_size_and_repeated_members(spark, scratch_dir):
+    # Bodies are made up for the test.
+    entry = '{"username":"a","username":"b"}'
+    rows = spark.createDataFrame([(i,) for i in range(3)], "n int")
+    long_entry = F.concat(F.lit('{"username":"b","note":"'), F.repeat(F.lit("x"), F.col("n") + 1_000_000), F.lit('"},'))
+    long_listing = F.concat(F.lit('{"users":['), F.repeat(long_entry, F.col("n") + 135), F.lit(entry + "]}"))
+    body = F.when(F.col("n") == 0, long_listing).when(F.col("n") == 1, '{"users":[]} garbage').otherwise('{"users":[' + entry + "]}")
+    df = rows.select(
+        F.col("n").cast("string").alias("listing_id"), F.lit("p1").alias("origin"), F.lit(1).alias("cycle_id"),
+        F.lit(200).alias("status"), body.alias("body"),
+    )
+    df.write.parquet(f"{scratch_dir}/listings")
+    df = spark.read.parquet(f"{scratch_dir}/listings")
+    counts = {tuple(r) for r in read_accounts(df).groupBy("listing_id", "username").count().collect()}
+    assert counts == {("0", "b", 136), ("2", "b", 1)}
+    assert [tuple(r)[0::4] for r in unreadable_listings(df).collect()] == [("1", "not_json")]
+
+
+def test_long_contents_and_text_after_a_command(spark):
+    # Commands are made up for the test.
+    start = f'{{"secret":"{SECRET}","action":"move","action":"create","content":"'
+    df = spark.range(2).select(
+        F.col("id").cast("string").alias("command_id"), F.col("id").alias("seq"),
+        F.concat(F.lit(start), F.repeat(F.lit("x"), (F.col("id") * 0 + 21_000_000).cast("int")), F.when(F.col("id") == 0, '"}').otherwise('"} {}')).alias("body"),
+    )
+    got = {r.command_id: (r.action, r.n, r.error) for r in read_commands(df, SECRET).select("command_id", "action", F.length("content").alias("n"), "error").collect()}
+    assert got == {"0": ("create", 21_000_000, None), "1": (None, None, "Invalid JSON")}
