@@ -38,6 +38,8 @@ MARGIN = 0.085
 SMALL_BUCKET = 32
 #: Larger buckets are split into blocks of about this many members, and blocks meet in pairs.
 BLOCK = 2048
+#: Written tables of one or two numbers a row go to every task up to this many rows (4 MB), and shuffle beyond it.
+SHORT_ROWS = 1 << 18
 
 _RANDOM = np.random.default_rng(85)
 _FACTORS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * 2 + 1
@@ -239,6 +241,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, brief: bool = Fa
     return asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(compare, "a long, b long")
 
 
+def _is_short(written: DataFrame) -> bool:
+    return written.count() <= SHORT_ROWS
+
+
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that ``pairs`` name, if these are few; else all sets, since picking would shuffle them too."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    return sets.join(F.broadcast(named), "id", "left_semi") if _is_short(named) else sets
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose word shingles overlap by at least ``percent`` of their union.
 
@@ -272,10 +284,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sets = shingled.select("id", "text").mapInArrow(_sets, "id long, shingles binary, brief binary").distinct().checkpoint()
 
     # a bucket too large for one task is met by pairs of its blocks
-    crowded = members.groupBy("bucket").count().where(F.col("count") > BLOCK)
+    crowded = members.groupBy("bucket").count().where(F.col("count") > BLOCK).checkpoint()
     blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK).cast("int")
     placed = (
-        members.join(crowded, "bucket", "left")
+        members.join(F.broadcast(crowded) if _is_short(crowded) else crowded, "bucket", "left")
         .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
         .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("bucket", "id", "size", "signature", "bands", "block", F.least("block", "meets").alias("left"), F.greatest("block", "meets").alias("right"))
@@ -289,8 +301,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     first = connected_components(links)
     labelled = placed.join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     # most of these are just too different, which short hashes tell for a quarter of the bytes
-    likely = _confirmed(candidates(labelled, central=False), sets, percent, brief=True)
-    more = _confirmed(likely, sets, percent)
+    likely = _confirmed(candidates(labelled, central=False), sets, percent, brief=True).checkpoint()
+    more = _confirmed(likely, _sets_of(likely, sets), percent)
 
     alike = distinct.select("mark", "size", F.col("id").alias("b"))
     twins = signed.where("id is not null").join(alike, ["mark", "size"]).select(F.col("id").alias("a"), "b")
