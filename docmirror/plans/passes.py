@@ -255,15 +255,17 @@ def run_listing_pass(
     fetches: DataFrame,
     cycle_id: int,
     link_base: str = DEFAULT_LINK_BASE,
+    part: str = "",
 ) -> DataFrame:
     """One sync pass driven by a cycle's raw listing entries; returns its outcomes.
 
     ``entries`` and ``fetches`` must be that cycle's. The sync state of an
     account is the committed note of an earlier pass, else its note in this
     listing; accounts absent from the cycle keep their state, so a failed
-    listing deletes nothing. A committed cycle is never applied twice.
+    listing deletes nothing. A committed cycle is never applied twice; ``part``
+    names a further pass over accounts that the cycle's first one did not list.
     """
-    key = f"listing-pass:{cycle_id}"
+    key = f"listing-pass:{cycle_id}{part}"
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["outcomes"])

@@ -158,10 +158,10 @@ def test_sync_stream_equals_simulation_across_restarts(spark, scratch_dir):
     listing_rows = [listing(10 * c, c, users) for c, users in cycles.items()]
     for c in (1, 2):
         spark.createDataFrame([listing_rows[c - 1]], LISTINGS).coalesce(1).write.mode("append").parquet(landing)
-    sync.sync_stream(spark, landing, wh, origins, fetches, max_files_per_trigger=1)
+    sync.sync_stream(spark, landing, wh, origins, lambda: fetches, max_files_per_trigger=1)
     for c in (3, 4):  # the stream stopped; two more cycles arrive before it restarts
         spark.createDataFrame([listing_rows[c - 1]], LISTINGS).coalesce(1).write.mode("append").parquet(landing)
-    got = sync.sync_stream(spark, landing, wh, origins, fetches, max_files_per_trigger=1)
+    got = sync.sync_stream(spark, landing, wh, origins, lambda: fetches, max_files_per_trigger=1)
     result = {(r.cycle_id, r.username): (r.outcome, r.hash_after) for r in got.collect()}
     assert result == simulate(cycles, {(c, base + u): b for (c, u), b in contents.items()}, {"K1"}, base)
     created = [r for r in got.collect() if r.outcome == "created"]
@@ -209,7 +209,7 @@ def test_sync_stream_with_a_processing_time_trigger(spark, odd, scratch_dir):
         listings.filter(F.col("cycle_id") == cycle).coalesce(1).write.mode("append").parquet(landing)
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), base={"doc_store": f"{odd}/doc_store.parquet"})
     query = sync.sync_stream(
-        spark, landing, wh, read_table(spark, odd, "origins"), read_table(spark, odd, "fetches"),
+        spark, landing, wh, read_table(spark, odd, "origins"), lambda: read_table(spark, odd, "fetches"),
         available_now=False, interval="1 second",
     )
     try:
@@ -220,3 +220,67 @@ def test_sync_stream_with_a_processing_time_trigger(spark, odd, scratch_dir):
         query.stop()
     # cycle 3 stays open until a later cycle arrives
     assert sync.committed_cycles(wh) == [1, 2]
+
+
+def _panel(spark, folder):
+    """An empty store, and functions that let made-up listings and fetched content arrive."""
+    store = os.path.join(folder, "doc_store.parquet")
+    spark.createDataFrame([], DOC_STORE).write.parquet(store)
+    wh = Warehouse(spark, os.path.join(folder, "wh"), base={"doc_store": store})
+
+    def lists(listing_id, cycle, *names):
+        users = [{"username": name, "subscription_url": f"https://p1/{name}"} for name in names]
+        row = spark.createDataFrame([listing(listing_id, cycle, users)], LISTINGS)
+        row.coalesce(1).write.mode("append").parquet(os.path.join(folder, "landing"))
+
+    def fetched(fetch_id, cycle, name, body):
+        row = (fetch_id, "vps1", cycle, f"https://p1/{name}", T0 + dt.timedelta(hours=4 * cycle), 200, body)
+        spark.createDataFrame([row], FETCHES).write.mode("append").parquet(os.path.join(folder, "fetches.parquet"))
+
+    return wh, lists, fetched
+
+
+def test_late_responses_reach_accounts_without_an_outcome(spark, scratch_dir):
+    wh, lists, fetched = _panel(spark, scratch_dir)
+    origins = spark.createDataFrame([("vps1", "https://p1")], ORIGINS)
+
+    def run():
+        return sync.sync_stream(
+            spark, os.path.join(scratch_dir, "landing"), wh, origins, lambda: read_table(spark, scratch_dir, "fetches")
+        )
+
+    fetched(1, 1, "a", "alpha")
+    fetched(2, 1, "b", "beta")
+    lists(10, 1, "a")
+    run()
+    lists(11, 1, "a", "b")  # cycle 1 is closed: b is new to it, a is not
+    lists(10, 1, "a")  # redelivered
+    for _ in range(2):  # a run without news changes nothing
+        got = run()
+        assert rows(got, ["cycle_id", "username", "outcome"]) == [(1, "a", "created"), (1, "b", "created")]
+        assert rows(sync.missed_entries(wh), ["listing_id", "username"]) == [(11, "a")]
+        assert rows(sync.report_history(wh), ["cycle_id", "origin", "accounts", "created"]) == [(1, "vps1", 2, 2)]
+        assert rows(wh.read("doc_store"), ["body"]) == [("alpha",), ("beta",)]
+
+
+def test_a_running_sync_sees_content_that_arrives_later(spark, scratch_dir):
+    import time
+
+    wh, lists, fetched = _panel(spark, scratch_dir)
+    fetched(1, 1, "a", "alpha")
+    lists(10, 1, "a")
+    query = sync.sync_stream(
+        spark, os.path.join(scratch_dir, "landing"), wh, spark.createDataFrame([("vps1", "https://p1")], ORIGINS),
+        lambda: read_table(spark, scratch_dir, "fetches"), available_now=False, interval="1 second",
+    )
+    try:
+        fetched(2, 2, "a", "changed")
+        lists(20, 2, "a")
+        lists(30, 3, "a")
+        deadline = time.time() + 120
+        while time.time() < deadline and len(sync.committed_cycles(wh)) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert rows(sync.outcome_history(wh), ["cycle_id", "outcome"]) == [(1, "created"), (2, "updated")]
+    assert rows(wh.read("doc_store"), ["body"]) == [("changed",)]
