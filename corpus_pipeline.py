@@ -28,8 +28,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    """Keep one document of each group whose word shingles overlap by 80 percent or more."""
+    dropped = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")
 
 

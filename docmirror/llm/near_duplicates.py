@@ -15,6 +15,7 @@ documents are already connected or the estimate rules the link out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log, log1p, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,10 @@ SHINGLE_WORDS = 5
 #: Minima of a signature, and the low bits kept of each.
 MINIMA = 512
 LOW_BITS = 4
-#: A pair of similarity 0.85 shares none of 24 bands of 4 minima once in 50 million times.
-BANDS, BAND_MINIMA = 24, 4
-#: Estimates this far below the threshold (five standard errors) rule a link out.
-MARGIN = 0.085
+#: Minima of a band, and how often a pair at the threshold may share no band at all.
+BAND_MINIMA, MISSED = 4, 2.5e-8
+#: Estimates this many standard errors below the threshold rule a link out.
+STANDARD_ERRORS = 5.2
 #: Buckets up to this size have all their pairs considered at once.
 SMALL_BUCKET = 32
 #: Larger buckets are split into blocks of about this many members, and blocks meet in pairs.
@@ -89,28 +90,46 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text")):
-            sizes, marks, signatures, bands = [], [], [], []
-            for shingles in shingle_sets(part):
-                sizes.append(len(shingles))
-                marks.append(np.append(mix(shingles ^ np.uint64(1)).sum(dtype=np.uint64), shingles.sum(dtype=np.uint64)).tobytes())
-                minima = minima_of(shingles)
-                signatures.append(packed_bits(minima).tobytes())
-                rows = minima[: BANDS * BAND_MINIMA].reshape(BANDS, BAND_MINIMA)
-                bands.append(mix((rows * _FACTORS[:BAND_MINIMA]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).tobytes())
-            own = batch.slice(part.first_row, part.rows)
-            yield pa.record_batch(
-                [own.column("key"), own.column("id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.binary())],
-                names=["key", "id", "size", "mark", "signature", "bands"],
-            )
+def band_count(threshold: float) -> int:
+    """Bands that a pair at the threshold needs to share one almost surely: 24 at 0.85, 34 at 0.8."""
+    return min(ceil(log(MISSED) / log1p(-(threshold**BAND_MINIMA))), MINIMA // BAND_MINIMA) if threshold < 1 else 1
+
+
+def margin(threshold: float) -> float:
+    """How far an estimate may fall below the threshold by chance."""
+    chance = 2.0**-LOW_BITS
+    equal = chance + (1 - chance) * threshold
+    return STANDARD_ERRORS * sqrt(equal * (1 - equal) / MINIMA) / (1 - chance)
+
+
+def _sign(count: int):
+    """Set size, fingerprint, signature and ``count`` bands of each document."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                sizes, marks, signatures, bands = [], [], [], []
+                for shingles in shingle_sets(part):
+                    sizes.append(len(shingles))
+                    marks.append(np.append(mix(shingles ^ np.uint64(1)).sum(dtype=np.uint64), shingles.sum(dtype=np.uint64)).tobytes())
+                    minima = minima_of(shingles)
+                    signatures.append(packed_bits(minima).tobytes())
+                    rows = minima[: count * BAND_MINIMA].reshape(count, BAND_MINIMA)
+                    bands.append(mix((rows * _FACTORS[:BAND_MINIMA]).sum(axis=1, dtype=np.uint64) + np.arange(count, dtype=np.uint64)).tobytes())
+                own = batch.slice(part.first_row, part.rows)
+                yield pa.record_batch(
+                    [own.column("key"), own.column("id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.binary())],
+                    names=["key", "id", "size", "mark", "signature", "bands"],
+                )
+
+    return sign
 
 
 def _band_entries(batch: pa.RecordBatch) -> Iterator[Entries]:
     hashes = np.frombuffer(b"".join(batch.column("bands").to_pylist()), dtype=np.uint64)
     keys = batch.column("id").to_numpy()
-    yield hashes, np.repeat(keys, BANDS), np.tile(np.arange(BANDS), len(keys))
+    count = len(hashes) // max(len(keys), 1)
+    yield hashes, np.repeat(keys, count), np.tile(np.arange(count), len(keys))
 
 
 def _explode_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +139,7 @@ def _explode_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
         if len(rows):
             short = np.frombuffer(b"".join(batch.column("bands").to_pylist()), dtype=np.uint64).astype(np.uint32)
-            marks = pa.array([row.tobytes() for row in short.reshape(-1, BANDS)], pa.binary())
+            marks = pa.array([row.tobytes() for row in short.reshape(len(places), -1)], pa.binary())
             yield pa.record_batch(
                 [pa.array(np.concatenate(buckets)), *(batch.column(name).take(rows) for name in ("id", "size", "signature")), marks.take(rows)],
                 names=["bucket", "id", "size", "signature", "bands"],
@@ -189,7 +208,7 @@ def _pairs(threshold: float, central: bool):
                     first = (bands[rest] == bands[i]).argmax(axis=1)
                     rest = rest[bands[i][first] == own]
                 if len(rest):
-                    rest = rest[estimated_similarity(bits[i], bits[rest]) >= threshold - MARGIN]
+                    rest = rest[estimated_similarity(bits[i], bits[rest]) >= threshold - margin(threshold)]
                 ones.append(np.full(len(rest), ids[i]))
                 others.append(ids[rest])
             a, b = np.concatenate(ones), np.concatenate(others)
@@ -267,7 +286,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     source = keyed(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
     columns = "key long, id long, size long, mark binary, signature binary, bands binary"
-    signed = source.select("key", "id", "text").mapInArrow(_sign, columns).checkpoint()
+    signed = source.select("key", "id", "text").mapInArrow(_sign(band_count(percent / 100)), columns).checkpoint()
     distinct = (
         signed.where("size > 0 and id is not null")
         .groupBy("mark", "size")
