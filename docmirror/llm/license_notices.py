@@ -43,8 +43,8 @@ NOTICES = (
 #: Words without which a sentence isn't looked at.
 HINTS = r"(?i)licen[cs]e|permission|redistribution|public domain"
 _HINT = re.compile(HINTS)
-#: A sentence ends at a line break, or at its closing mark before a capital letter.
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s+[A-ZÀ-Þ])|(?=\n)|$)")
+#: A sentence may be wrapped over lines. It ends at a blank line, or at its closing mark before a line break or a capital letter.
+_SENTENCE = re.compile(r"[^\s](?:[^\n]|\n(?![^\S\n]*(?:\n|\Z)))*?(?:[.!?](?=\s+[A-ZÀ-Þ]|[^\S\n]*\n)|(?=[^\S\n]*\n[^\S\n]*(?:\n|\Z))|\Z)")
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -86,6 +86,35 @@ class Recogniser:
         return best
 
 
+def notices_in(text: str, recogniser: Recogniser) -> Iterator[tuple[int, str, Notice]]:
+    """Position, original wording and closest known notice of every notice, over as few lines as hold it."""
+    longest = max((len(words) for _, words, _ in recogniser.known), default=0)
+    for match in _SENTENCE.finditer(text):
+        if not _HINT.search(match[0]):
+            continue
+        lines = [(line.start(), line.end()) for line in re.finditer(r"[^\n]+", match[0])]
+
+        def closest(first: int, last: int, block: str = match[0], lines: list[tuple[int, int]] = lines) -> Notice | None:
+            part = " ".join(block[lines[first][0] : lines[last][1]].split())
+            return recogniser.closest(part) if _HINT.search(part) else None
+
+        at = 0
+        while at < len(lines):
+            best, end, size = None, at, 0
+            for last in range(at, len(lines)):
+                if (notice := closest(at, last)) and (best is None or len(notice.missing) < len(best.missing)):
+                    best, end = notice, last
+                size += len(_WORD.findall(match[0], *lines[last])) if last > at else 0
+                if size > longest or (best and not best.missing):
+                    break
+            if best:
+                while at < end and (notice := closest(at + 1, end)) and len(notice.missing) <= len(best.missing):
+                    best, at = notice, at + 1
+                found = match[0][lines[at][0] : lines[end][1]]
+                yield match.start() + lines[at][0] + len(found) - len(found.lstrip()), found.strip(), best
+            at = end + 1
+
+
 def find_license_notices(
     docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, most_different: float = 0.15, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -107,11 +136,9 @@ def find_license_notices(
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for match in _SENTENCE.finditer(text) if text else ():
-                    sentence = match[0].strip()
-                    if _HINT.search(sentence) and (notice := recogniser.closest(sentence)):
-                        rows.append(row)
-                        found.append((match.start(), sentence, *notice, not notice.missing and not notice.added))
+                for position, sentence, notice in notices_in(text, recogniser) if text else ():
+                    rows.append(row)
+                    found.append((position, sentence, *notice, not notice.missing and not notice.added))
             columns = list(zip(*found, strict=True)) or [()] * 7
             types = (pa.int64(), pa.string(), pa.string(), pa.float64(), pa.list_(pa.string()), pa.list_(pa.string()), pa.bool_())
             yield pa.record_batch(
