@@ -9,7 +9,6 @@ better neighbour than those found; a factor below one rules out more.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docmirror.llm.documents import read
+from docmirror.llm.shards import inner_products, keep_best, matrix, search_shards, usable_vectors
 
-#: Vectors in a shard, and queries that search one together.
-SHARD_VECTORS = 16_384
-QUERY_BLOCK = 2_048
-#: Vectors in a leaf of a tree.
-LEAF = 512
+#: Vectors in a leaf of a tree, and queries that scan one together.
+LEAF, SCANNED = 512, 256
 
 
 class Node(NamedTuple):
@@ -50,25 +47,34 @@ def build(points: np.ndarray, rows: np.ndarray, seed: int = 0) -> Node:
     )
 
 
-class Search:
-    """The best neighbours of a block of queries so far, over one shard."""
+class Shard:
+    """The vectors of a shard, lifted to one length, with their tree."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> None:
-        self.ids, self.vectors, self.query_ids, self.queries, self.k, self.factor = ids, vectors, query_ids, queries, k, factor
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        self.ids, self.vectors = ids, vectors
         squares = (vectors**2).sum(axis=1)
         self.radius = float(squares.max())
-        self.points = np.column_stack([vectors, np.sqrt(np.maximum(self.radius - squares, 0))])
+        self.root = build(np.column_stack([vectors, np.sqrt(np.maximum(self.radius - squares, 0))]), np.arange(len(ids)))
+
+
+class Search:
+    """The best neighbours of a block of queries in one shard."""
+
+    def __init__(self, shard: Shard, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> None:
+        self.shard, self.query_ids, self.queries, self.k, self.factor = shard, query_ids, queries, k, factor
         self.lifted = np.column_stack([queries, np.zeros(len(queries))])
         self.lengths = (queries**2).sum(axis=1)
+        self.slack = 1e-12 * np.sqrt(self.lengths * shard.radius)
         self.scores = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
-        self.visit(build(self.points, np.arange(len(ids))), np.arange(len(queries)))
+        self.visit(shard.root, np.arange(len(queries)))
 
     def visit(self, node: Node, active: np.ndarray) -> None:
         if not len(active):
             return
         if node.vantage is None:
-            self._scan(node.rows, active)
+            for at in range(0, len(active), SCANNED):
+                self._scan(node.rows, active[at : at + SCANNED])
             return
         distance = np.sqrt(((self.lifted[active] - node.vantage) ** 2).sum(axis=1))
         gaps = [np.maximum(np.maximum(low - distance, distance - high), 0) for low, high in node.ranges]
@@ -78,21 +84,19 @@ class Search:
             self.visit(node.halves[first], active[chosen])
             rest, gap = active[chosen], gaps[second][chosen]
             # distance of the worst neighbour kept; rounding must not rule out an equal one
-            reach = np.sqrt(np.maximum(self.lengths[rest] + self.radius - 2 * self.scores[rest, -1], 0))
-            self.visit(node.halves[second], rest[gap <= self.factor * reach + 1e-6 * np.sqrt(self.lengths[rest] + self.radius)])
+            reach = np.sqrt(np.maximum(self.lengths[rest] + self.shard.radius - 2 * self.scores[rest, -1], 0))
+            self.visit(node.halves[second], rest[gap <= self.factor * reach + 1e-6 * np.sqrt(self.lengths[rest] + self.shard.radius)])
 
     def _scan(self, rows: np.ndarray, active: np.ndarray) -> None:
-        scores = np.einsum("qd,vd->qv", self.queries[active], self.vectors[rows], optimize=True)
-        scores[self.query_ids[active][:, None] == self.ids[rows][None, :]] = -np.inf
-        scores = np.column_stack([self.scores[active], scores])
-        found = np.column_stack([self.found[active], np.broadcast_to(self.ids[rows], (len(active), len(rows)))])
-        best = np.lexsort((found, -scores), axis=1)[:, : self.k]
-        self.scores[active] = np.take_along_axis(scores, best, axis=1)
-        self.found[active] = np.take_along_axis(found, best, axis=1)
-
-
-def _numbers(column: pa.Array) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+        scores = self.queries[active] @ self.shard.vectors[rows].T
+        scores[self.query_ids[active][:, None] == self.shard.ids[rows][None, :]] = -np.inf
+        # a matrix product rounds by its shape: those that may be among the best are worked out again
+        last = self.scores[active, -1]
+        if len(rows) > self.k:
+            last = np.maximum(last, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        query, row = np.nonzero((scores >= (last - self.slack[active])[:, None]) & np.isfinite(scores))
+        near = inner_products(self.queries[active[query]], self.shard.vectors[rows[row]])
+        keep_best(self.scores, self.found, active, query, near, self.shard.ids[rows[row]])
 
 
 def nearest_vectors(
@@ -106,38 +110,22 @@ def nearest_vectors(
     Below 1, ``factor`` visits fewer branches and may miss neighbours.
 
     Vectors that are null, zero, or hold a null or non-finite component take no part, and neither
-    do rows without id. Vectors of different lengths never meet. Every shard
-    meets every block of queries, in a task of bounded size.
+    do rows without id. Vectors of different lengths never meet. Rows that repeat
+    are neighbours of their own.
     """
-    number = F.col("vector")
-
-    def usable(table: DataFrame) -> DataFrame:
-        cast = table.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
-        finite = F.forall(number, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return cast.where(F.col("id").isNotNull() & finite & F.exists(number, lambda x: x != 0)).withColumn("size", F.size(number))
-
-    base, asked = usable(vectors), usable(queries)
-    shards = -(-base.count() // SHARD_VECTORS) or 1
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-
-    def placed(table: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
-        return table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(count))).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<bigint>")))
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not shard.num_rows or not block.num_rows:
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=names)
-        asked_ids = block["id"].to_numpy()
-        done = Search(shard["id"].to_numpy(), _numbers(shard["vector"]), asked_ids, _numbers(block["vector"]), k, factor)
+
+    def index(part: pa.Table) -> Shard:
+        return Shard(part["id"].to_numpy(), matrix(part["vector"]))
+
+    def search(shard: Shard, block: pa.Table) -> pa.RecordBatch:
+        asked = block["id"].to_numpy()
+        done = Search(shard, asked, matrix(block["vector"]), k, factor)
         real = np.isfinite(done.scores)
-        return pa.table([pa.array(np.repeat(asked_ids, real.sum(axis=1))), pa.array(done.found[real]), pa.array(done.scores[real])], names=names)
+        columns = [np.repeat(asked, real.sum(axis=1)), done.found[real], done.scores[real]]
+        return pa.record_batch([pa.array(column) for column in columns], names=["query_id", "vec_id", "score"])
 
-    keys = ["size", "shard", "block"]
-    found = (
-        placed(base, "shard", shards, "block", blocks).groupBy(*keys)
-        .cogroup(placed(asked, "block", blocks, "shard", shards).groupBy(*keys))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    )
+    base, asked = (usable_vectors(table, id_col, vector_col) for table in (vectors, queries))
+    found = search_shards(base, asked, index, search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
