@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docmirror.config import shared_dir
 from docmirror.sources import table_path
 
 
@@ -14,6 +17,14 @@ def read(spark, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back, so that Spark knows its size."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/corpus-table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key, id, text, rest``: a never-null key, the two named columns, and all others as one struct.
 

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from docmirror.llm.arrays import NON_BLANK, TextSlice, gram_hashes, mix, rolling_sums, span_hashes, text_slices, words_of
 from docmirror.llm.components import connected_components
-from docmirror.llm.documents import keyed, read
+from docmirror.llm.documents import keyed, read, written
+from docmirror.llm.membership import Members, members_of, picked
 from docmirror.llm.repeats import Entries, partition_count, repeated_places
 
 SHINGLE_WORDS = 5
@@ -39,8 +40,6 @@ STANDARD_ERRORS = 5.2
 SMALL_BUCKET = 32
 #: Larger buckets are split into blocks of about this many members, and blocks meet in pairs.
 BLOCK = 2048
-#: Written tables of one or two numbers a row go to every task up to this many rows (4 MB), and shuffle beyond it.
-SHORT_ROWS = 1 << 18
 
 _RANDOM = np.random.default_rng(85)
 _FACTORS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * 2 + 1
@@ -183,14 +182,12 @@ def _pairs(threshold: float, central: bool):
             bits = np.frombuffer(b"".join(group.column("signature").to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
             bands = np.frombuffer(b"".join(group.column("bands").to_pylist()), dtype=np.uint32).reshape(len(ids), -1)
             own = np.uint32(group.column("bucket")[0].as_py() & 0xFFFFFFFF)
-            small = len(ids) <= SMALL_BUCKET
-            if small != central and small:
-                continue
             apart = group.column("left")[0].as_py() != group.column("right")[0].as_py()
+            small = len(ids) <= SMALL_BUCKET and not apart
+            if small and not central:
+                continue
             ones, others, typical = [], [], None
             if central and not small:
-                if apart:
-                    continue
                 step = max(len(ids) // 64, 1)
                 typical = [int(np.argmax(sum(estimated_similarity(bits[i], bits) for i in range(0, len(ids), step))))]
                 turns = typical
@@ -260,14 +257,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, brief: bool = Fa
     return asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(compare, "a long, b long")
 
 
-def _is_short(written: DataFrame) -> bool:
-    return written.count() <= SHORT_ROWS
-
-
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The sets that ``pairs`` name, if these are few; else all sets, since picking would shuffle them too."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    return sets.join(F.broadcast(named), "id", "left_semi") if _is_short(named) else sets
+    """The sets that ``pairs`` name, and few others."""
+    return picked(sets, "id", members_of(pairs.select(F.explode(F.array("a", "b")))))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -299,28 +291,35 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         .mapInArrow(_explode_bands, "bucket long, id long, size long, signature binary, bands binary")
         .checkpoint()
     )
-    shingled = source.join(distinct.select("key", "id").join(members.select("id").distinct(), "id").select("key"), "key")
-    sets = shingled.select("id", "text").mapInArrow(_sets, "id long, shingles binary, brief binary").distinct().checkpoint()
+    wanted = members_of(distinct.join(members.select("id").distinct(), "id").select("key"))
+    sets = source.select("key", "id", "text").mapInArrow(_sets(wanted), "id long, shingles binary, brief binary").checkpoint()
 
     # a bucket too large for one task is met by pairs of its blocks
-    crowded = members.groupBy("bucket").count().where(F.col("count") > BLOCK).checkpoint()
+    crowded = written(members.groupBy("bucket").count().where(F.col("count") > BLOCK))
     blocks = F.ceil(F.coalesce("count", F.lit(1)) / BLOCK).cast("int")
-    placed = (
-        members.join(F.broadcast(crowded) if _is_short(crowded) else crowded, "bucket", "left")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("bucket", "id", "size", "signature", "bands", "block", F.least("block", "meets").alias("left"), F.greatest("block", "meets").alias("right"))
-    )
+
+    def placed(rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), blocks).cast("int")
+        return rows.join(crowded, "bucket", "left").withColumns({"block": block, "left": block, "right": block, "blocks": blocks})
 
     def candidates(rows: DataFrame, central: bool) -> DataFrame:
+        rows = rows.select("bucket", "id", "size", "signature", "bands", "component", "block", "left", "right")
         grouped = rows.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right")
         return grouped.mapInArrow(_pairs(percent / 100, central), "a long, b long")
 
-    links = _confirmed(candidates(placed.withColumn("component", F.col("id")), central=True), sets, percent)
+    links = _confirmed(candidates(placed(members).withColumn("component", F.col("id")), central=True), sets, percent)
     first = connected_components(links)
-    labelled = placed.join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return rows.join(first.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+    # a bucket within one component has nothing left to link
+    spread = labelled(members.select("bucket", "id")).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    undecided = picked(members, "bucket", members_of(spread.where("low < high").select("bucket")))
+    meeting = placed(labelled(undecided)).withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = meeting.withColumns({"left": F.least("block", "meets"), "right": F.greatest("block", "meets")})
     # most of these are just too different, which short hashes tell for a quarter of the bytes
-    likely = _confirmed(candidates(labelled, central=False), sets, percent, brief=True).checkpoint()
+    likely = _confirmed(candidates(meeting, central=False), sets, percent, brief=True).checkpoint()
     more = _confirmed(likely, _sets_of(likely, sets), percent)
 
     alike = distinct.select("mark", "size", F.col("id").alias("b"))
@@ -333,13 +332,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch.column("text"), limit=1 << 18):
-            sets = list(shingle_sets(part))
-            columns = [[s.tobytes() for s in sets], [np.sort(mix(s).astype(np.uint16)).tobytes() for s in sets]]
-            ids = batch.column("id").slice(part.first_row, part.rows)
-            yield pa.record_batch([ids, *(pa.array(column, pa.binary()) for column in columns)], names=["id", "shingles", "brief"])
+def _sets(wanted: Members):
+    """Sets of the documents in ``wanted``, once for rows that repeat within a task."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            rows = [row for row in np.flatnonzero(wanted.holds(keys)) if keys[row] not in done and not done.add(keys[row])]
+            batch = batch.take(pa.array(rows, pa.int64()))
+            for part in text_slices(batch.column("text"), limit=1 << 18):
+                sets = list(shingle_sets(part))
+                columns = [[s.tobytes() for s in sets], [np.sort(mix(s).astype(np.uint16)).tobytes() for s in sets]]
+                ids = batch.column("id").slice(part.first_row, part.rows)
+                yield pa.record_batch([ids, *(pa.array(column, pa.binary()) for column in columns)], names=["id", "shingles", "brief"])
+
+    return shingle
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

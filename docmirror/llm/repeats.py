@@ -57,7 +57,7 @@ def by_bucket(buckets: np.ndarray, count: int, *columns: np.ndarray) -> tuple[np
 def shared(ordered: np.ndarray) -> np.ndarray:
     """Which items of a sorted array equal a neighbour."""
     same = ordered[1:] == ordered[:-1]
-    return np.append(same, False) | np.append(False, same)
+    return (np.append(same, False) | np.append(False, same))[: len(ordered)]
 
 
 def _pack(count: int, entries: list[Entries]) -> pa.RecordBatch:

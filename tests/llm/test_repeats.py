@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docmirror.llm.arrays import anchors_of, byte_codes, text_slices
 from docmirror.llm.components import connected_components
+from docmirror.llm.membership import members_of
 from docmirror.llm.near_duplicates import near_duplicates
 from docmirror.llm.repeated_strings import remove_repeated_strings
 from docmirror.llm.repeated_windows import remove_repeated_windows
@@ -153,3 +154,18 @@ def test_multikey_sort_is_a_stable_lexicographic_order():
     order, new = multikey_sort(lambda s, level: values[s, level], np.arange(500), 6)
     assert order.tolist() == sorted(range(500), key=lambda i: (*values[i], i))
     assert new.sum() == len({hashlib.md5(v.tobytes()).digest() for v in values})
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_windows, remove_repeated_strings])
+def test_tables_of_short_texts_only(spark, operator):
+    texts = {1: "too short", 2: "too short", 3: None, 4: "", 5: "a b c"}
+    rows = operator(frame(spark, texts)).collect()
+    assert {row.doc_id: row.n_removed for row in rows} == dict.fromkeys(texts, 0)
+
+
+def test_members_hold_every_number_and_few_others(spark):
+    numbers = np.random.default_rng(2).integers(-(1 << 62), 1 << 62, 50_000)
+    held = members_of(spark.createDataFrame([(int(n),) for n in numbers[:25_000]] + [(None,)], "n long"))
+    assert held.holds(numbers[:25_000]).all()
+    assert held.holds(numbers[25_000:]).mean() < 0.05
+    assert not members_of(spark.createDataFrame([], "n long")).holds(numbers).any()
