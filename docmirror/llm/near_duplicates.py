@@ -40,6 +40,8 @@ STANDARD_ERRORS = 5.2
 SMALL_BUCKET = 32
 #: Larger buckets are split into blocks of about this many members, and blocks meet in pairs.
 BLOCK = 2048
+#: Bytes of shingle sets that a task holds to compare others with.
+HELD_BYTES = 1 << 24
 
 _RANDOM = np.random.default_rng(85)
 _FACTORS = _RANDOM.integers(0, 1 << 63, MINIMA, dtype=np.uint64) * 2 + 1
@@ -210,7 +212,7 @@ def _pairs(threshold: float, central: bool):
                 others.append(ids[rest])
             a, b = np.concatenate(ones), np.concatenate(others)
             if len(a):
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+                yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
     return propose
 
@@ -230,31 +232,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, brief: bool = Fa
     """The pairs whose sets are similar enough, on full hashes or, if ``brief``, on short ones.
 
     Short hashes never make two sets look less alike than they are, so they
-    only rule pairs out. A set goes once to each group of its partners,
-    however many it meets there.
+    only rule pairs out. A task holds a bounded part of the sets and reads
+    past it those they are to be compared with; such a set goes once to each
+    part with partners of it, however many these are.
     """
     column, hashes = ("brief", _brief) if brief else ("shingles", _full)
-    groups = F.lit(max(partition_count(pairs) // 8, 1))
-    asked = pairs.distinct().groupBy("a", F.pmod(F.xxhash64("b"), groups).alias("part")).agg(F.collect_list("b").alias("others"))
-    asked = asked.join(sets.select(F.col("id").alias("a"), F.col(column).alias("one")), "a")
-    held = sets.select(F.pmod(F.xxhash64("id"), groups).alias("part"), F.col("id").alias("b"), F.col(column).alias("other"))
-
-    def compare(ones: pa.Table, others: pa.Table) -> pa.Table:
-        known: dict[int, list[int]] = {}
-        for row, number in enumerate(others["b"].to_pylist()):
-            known.setdefault(number, []).append(row)
-        linked: list[tuple[int, int]] = []
-        for a, cell, partners in zip(ones["a"].to_pylist(), ones["one"], ones["others"].to_pylist(), strict=True):
-            one = hashes(cell.as_buffer())
-            for b, row in ((b, row) for b in partners for row in known.get(b, ())):
-                both = np.sort(np.append(one, hashes(others["other"][row].as_buffer())), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= percent * (len(both) - common):
-                    linked.append((a, b))
-        columns = zip(*linked, strict=True) if linked else ((), ())
-        return pa.table([pa.array(column, pa.int64()) for column in columns], names=["a", "b"])
-
-    return asked.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(compare, "a long, b long")
+    size = sets.agg(F.coalesce(F.sum(F.length(column)), F.lit(0))).first()[0]
+    parts = max(-(-size // HELD_BYTES), partition_count(pairs) // 8, 1)
+    part = F.pmod(F.xxhash64("b"), F.lit(parts)).cast("int").alias("part")
+    asked = pairs.distinct().groupBy(F.col("a").alias("id"), part).agg(F.collect_list("b").alias("others"))
+    asked = asked.join(sets.select("id", F.col(column).alias("cell")), "id").withColumn("asks", F.lit(True))
+    held = sets.select(F.col("id").alias("b"), F.col(column).alias("cell")).select(part, F.col("b").alias("id"), "cell", F.lit(False).alias("asks"))
+    met = held.unionByName(asked, allowMissingColumns=True).repartitionById(int(parts), "part").sortWithinPartitions("asks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, pa.Scalar] = {}
+        for batch in batches:
+            linked: list[tuple[int, int]] = []
+            for a, cell, asks, partners in zip(*(batch.column(name) for name in ("id", "cell", "asks", "others")), strict=True):
+                if not asks.as_py():
+                    known[a.as_py()] = cell
+                    continue
+                one = hashes(cell.as_buffer())
+                for b in partners.as_py():
+                    both = np.sort(np.append(one, hashes(known[b].as_buffer())), kind="stable")
+                    common = int((both[1:] == both[:-1]).sum())
+                    if 100 * common >= percent * (len(both) - common):
+                        linked.append((a.as_py(), b))
+            if linked:
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*linked, strict=True)], names=["a", "b"])
+
+    return met.mapInArrow(compare, "a long, b long")
 
 
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
