@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from docmirror.config import shared_dir
 from docmirror.operators import content, history, reports
 from docmirror.sources import read_accounts as scan_listings
 from docmirror.sources import read_table
+from docmirror.streaming.remote_acks import sync_with_remote_acks
 
 
 def replay_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +39,9 @@ def listing_health(spark: SparkSession, folder: str) -> DataFrame:
     """Failed responses and listed accounts per origin and cycle."""
     listings = read_table(spark, folder, "listings")
     return reports.listing_health(listings, scan_listings(listings))
+
+
+def sync_with_remote_receiver(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cycle's plan, retries included, against a receiver whose replies arrive on their own."""
+    output = f"{shared_dir(spark)}/remote-sync-{uuid.uuid4().hex}"
+    return sync_with_remote_acks(spark, folder, output, read_table(spark, folder, "origins"), read_table(spark, folder, "fetches"))

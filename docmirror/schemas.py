@@ -91,6 +91,18 @@ RECEIPTS = _struct(
     ("received_at", TimestampType()),
 )
 
+SYNC_RECEIPTS = _struct(
+    ("reply_id", LongType()),
+    ("cycle_id", LongType()),
+    ("origin", StringType()),
+    ("username", StringType()),
+    ("ok", BooleanType()),
+    ("doc_id", StringType()),
+    ("doc_link", StringType()),
+    ("error", StringType()),
+    ("received_at", TimestampType()),
+)
+
 # One flattened account entry of a listing response.
 ACCOUNT_ENTRIES = StructType(
     [
@@ -114,6 +126,7 @@ TABLES: dict[str, StructType] = {
     "raw_commands": RAW_COMMANDS,
     "sent_commands": SENT_COMMANDS,
     "receipts": RECEIPTS,
+    "sync_receipts": SYNC_RECEIPTS,
 }
 
 # Column whose equal values mark exact copies of a row, per table.
@@ -126,6 +139,7 @@ COPY_KEYS: dict[str, str] = {
     "raw_commands": "command_id",
     "sent_commands": "command_id",
     "receipts": "command_id",
+    "sync_receipts": "reply_id",
 }
 
 # One entry of a panel listing's ``users`` array, as the poll job reads it.

@@ -7,6 +7,8 @@ accounts: a failed listing looks empty, and it never stops the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,30 +46,33 @@ def unreadable_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def read_accounts(listings: DataFrame) -> DataFrame:
+def read_accounts(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flatten readable listing responses into one row per listed account entry.
 
     Each array element that is a JSON object gives a row with its 0-based
     position; members missing or JSON null give null values, and values are
     kept verbatim. Elements that are not objects are skipped. The entry is
-    decoded with an explicit schema.
+    decoded with an explicit schema. ``keep`` names columns of the response to
+    repeat on its entries.
     """
     readable = (
         listings.select(
             "listing_id",
             "origin",
             "cycle_id",
+            *keep,
             F.when(F.col("status") < 400, listing_users()).alias("users"),
         )
         .filter(F.col("users").isNotNull())
     )
     entries = readable.select(
-        "listing_id", "origin", "cycle_id", F.posexplode("users").alias("pos", "entry")
+        "listing_id", "origin", "cycle_id", *keep, F.posexplode("users").alias("pos", "entry")
     ).select(
         "listing_id",
         "pos",
         "origin",
         "cycle_id",
+        *keep,
         F.when(F.col("entry").startswith("{"), F.from_json(F.col("entry"), LISTING_ENTRY_DDL, JSON_OPTIONS)).alias("entry"),
     )
     return entries.filter(F.col("entry").isNotNull()).select(
@@ -79,4 +84,5 @@ def read_accounts(listings: DataFrame) -> DataFrame:
         F.col("entry.subscription_url").alias("subscription_url"),
         F.col("entry.note").alias("note"),
         F.col("entry.status").alias("user_status"),
+        *keep,
     )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docmirror.plans.warehouse import Warehouse
 from docmirror.schemas import TABLES
+from docmirror.sources import table_path
 
 # Poll period of the continuous sync, matching the panels' poll interval.
 DEFAULT_INTERVAL = "60 seconds"
@@ -17,8 +18,19 @@ DEFAULT_INTERVAL = "60 seconds"
 def read_stream(
     spark: SparkSession, directory: str, table: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arriving Parquet files of ``table`` in ``directory``, with its explicit schema."""
+    """Arriving Parquet files of ``table``, with its explicit schema.
+
+    ``directory`` is a landing folder of such files, or a folder of tables that
+    holds ``<table>.parquet``, a file or a folder of files that may grow.
+    """
     reader = spark.readStream.schema(TABLES[table])
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(directory, table))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path):
+        if files.getFileStatus(path).isDirectory():
+            directory = path.toString()
+        else:
+            reader = reader.option("pathGlobFilter", path.getName())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(directory)

@@ -1,133 +1,185 @@
 """Continuous sync against a remote receiver that acknowledges asynchronously.
 
-The syncing side sends its commands and learns their fate only when
-receipts arrive, on their own stream and in any order. Receipts are matched
-with the sent commands as they arrive; each acknowledged write becomes a
-row of an acknowledgement history (committed per batch, so a replayed
-batch adds nothing). Every listing cycle is then planned against the state
-the acknowledgements allow at the start of that cycle (its first poll):
-
-- the note of the account's latest acknowledged command, by
-  ``(cycle_id, sent_at, command_id)``, among receipts received before the
-  cycle started; else the note of the account's first listed cycle;
-- commands sent before the cycle started that no receipt received by then
-  acknowledged are pending: a write planned on such an account retries it.
-
-Visibility is decided by the receipts' own time, so the plans do not depend
-on how the receipts were split into batches or when they were processed.
+Listing responses and the receiver's replies arrive on streams of their own.
+For every account Spark's state store keeps what the receiver has confirmed
+(document id and fingerprint) and the writes that still wait for a reply.
+Each time a panel lists the account, its content is compared with the
+confirmed state: a write without a reply is therefore sent again in the next
+cycle, and no more once its reply has arrived.
+
+Replies count from the time they were received, wherever the stream's batches
+were cut: one that a batch brings early waits in the account's state. A reply
+answers the write of its own cycle, so a late one never undoes a later write.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from docmirror.config import DEFAULT_LINK_BASE
-from docmirror.operators import planning
-from docmirror.operators.acks import match_receipts
+from docmirror.functions import note_doc_id, note_hash
+from docmirror.functions.urls import has_no_url
 from docmirror.operators.content import latest_fetches
-from docmirror.functions import document_link, mirror_note
-from docmirror.plans.warehouse import Warehouse
-from docmirror.sources import distinct_rows, read_accounts
-from docmirror.streaming.common import once_per_batch, read_stream, run_available
+from docmirror.operators.planning import attach_latest, resolve_urls
+from docmirror.sources import read_accounts
+from docmirror.streaming.common import DEFAULT_INTERVAL, read_stream
 
 KEYS = ["origin", "username"]
 
 
-def acknowledgements(sent: DataFrame, receipts: DataFrame, link_base: str = DEFAULT_LINK_BASE) -> DataFrame:
-    """One row per acknowledged sent command: its note and when it was received."""
-    received = distinct_rows(receipts.select("command_id", "received_at"), "receipts")
-    matched = match_receipts(sent, receipts).filter(F.col("acked"))
-    link = F.when(
-        (F.col("action") == "create") & F.col("doc_link").isNotNull() & (F.col("doc_link") != ""),
-        F.col("doc_link"),
-    ).otherwise(document_link("doc_id", link_base))
-    return matched.join(received, "command_id").select(
-        "command_id", "cycle_id", "sent_at", "received_at", *KEYS,
-        mirror_note(link, F.col("content_hash"), F.col("username")).alias("note"),
-    )
+class Event(NamedTuple):
+    """A listed account with its content, or a reply (``listing_id`` -1); no field is ever null."""
 
+    at: int
+    cycle_id: int
+    listing_id: int
+    pos: int
+    ok: bool
+    doc_id: str
+    old_hash: str
+    no_url: bool
+    new_hash: str
+    fetch_id: int
 
-def ack_batch(wh: Warehouse, sent: DataFrame, batch: DataFrame, batch_id: int, link_base: str) -> None:
-    slot = once_per_batch(wh, "acks", batch_id)
-    if slot is None:
-        return
-    key, version = slot
-    path = wh.stage(version, "acks", acknowledgements(sent, batch, link_base))
-    wh.commit(version, key, {"acks": path}, {"batch_id": batch_id})
-
-
-def plan_with_acks(
-    listings: DataFrame,
-    origins: DataFrame,
-    fetches: DataFrame,
-    sent: DataFrame,
-    acks: DataFrame | None,
-) -> DataFrame:
-    """Each cycle's plan under the acknowledgements received before it started."""
-    accounts = planning.latest_entries(read_accounts(listings), ["cycle_id", *KEYS])
-    starts = listings.groupBy("cycle_id").agg(F.min("polled_at").alias("cycle_start"))
-    first = accounts.groupBy(*KEYS).agg(
-        F.min_by(F.struct("note"), "cycle_id").alias("first")
-    ).select(*KEYS, F.col("first.note").alias("first_note"))
-    rows = accounts.join(starts, "cycle_id").join(first, KEYS)
-    if acks is not None:
-        acks = acks.withColumnRenamed("cycle_id", "ack_cycle_id")
-        seen = rows.select("cycle_id", *KEYS, "cycle_start").join(acks, KEYS).filter(
-            F.col("received_at") < F.col("cycle_start")
-        )
-        latest = (
-            seen.groupBy("cycle_id", *KEYS)
-            .agg(
-                F.max_by("note", F.struct("ack_cycle_id", "sent_at", "command_id")).alias(
-                    "acked_note"
-                )
-            )
-        )
-        rows = rows.join(latest, ["cycle_id", *KEYS], "left")
-        acked_ids = acks.select("command_id", F.col("received_at").alias("acked_at"))
-    else:
-        rows = rows.withColumn("acked_note", F.lit(None).cast("string"))
-        acked_ids = None
-    earlier = rows.select("cycle_id", *KEYS, "cycle_start").join(
-        sent.select(*KEYS, "command_id", "sent_at"), KEYS
-    ).filter(F.col("sent_at") < F.col("cycle_start"))
-    if acked_ids is not None:
-        earlier = earlier.join(acked_ids, "command_id", "left")
-        open_ = F.col("acked_at").isNull() | (F.col("acked_at") >= F.col("cycle_start"))
-    else:
-        open_ = F.lit(True)
-    pending = earlier.groupBy("cycle_id", *KEYS).agg(F.count_if(open_).alias("pending"))
-    rows = rows.join(pending, ["cycle_id", *KEYS], "left").select(
-        "cycle_id", *KEYS, "subscription_url",
-        F.coalesce(F.col("acked_note"), F.col("first_note")).alias("note"),
-        F.col("acked_note").isNotNull().alias("from_ack"),
-        F.coalesce(F.col("pending"), F.lit(0)).alias("pending"),
-    )
-    latest_content = latest_fetches(fetches, by=["cycle_id"]).select(
-        "cycle_id", "url", "usable", "content_hash"
-    )
-    planned = planning.decide_actions(
-        planning.attach_latest(planning.resolve_urls(rows, origins), latest_content, by=["cycle_id"])
+
+class Plan(NamedTuple):
+    """What a cycle does with an account; numbers that don't apply are -1."""
+
+    cycle_id: int
+    origin: str
+    username: str
+    action: str
+    doc_id: str
+    new_hash: str
+    fetch_id: int
+    attempt: int
+    first_cycle: int
+
+
+PLANS = (
+    "cycle_id long, origin string, username string, action string, doc_id string, new_hash string, fetch_id long, "
+    "attempt long, first_cycle long"
+)
+
+
+class MirrorState:
+    """What one account's mirror is known to hold, and the writes still unanswered."""
+
+    def __init__(self, text: str | None = None) -> None:
+        kept = json.loads(text) if text else {}
+        self.known: bool = kept.get("known", False)
+        self.doc_id: str = kept.get("doc_id", "")
+        self.hash: str = kept.get("hash", "")
+        self.cycle: int = kept.get("cycle", -1)
+        self.sent: dict[str, dict] = kept.get("sent", {})
+        self.early: list[list] = kept.get("early", [])
+
+    def text(self) -> str:
+        return json.dumps(self.__dict__)
+
+    def reply(self, cycle: int, ok: bool, doc_id: str) -> None:
+        """Take in the answer to a cycle's write; rejections and answers to nothing change nothing."""
+        write = self.sent.get(str(cycle))
+        if write and ok and (write["doc_id"] or doc_id):
+            self.doc_id, self.hash = write["doc_id"] or doc_id, write["hash"]
+            # writes before this one are settled too: their answers come too late to count
+            self.sent = {sent: kept for sent, kept in self.sent.items() if int(sent) > cycle}
+
+    def listed(self, event: Event) -> tuple[str, int, int]:
+        """Action, attempt and first cycle of the write that the listed content needs."""
+        if not self.known:
+            self.known, self.doc_id, self.hash = True, event.doc_id, event.old_hash
+        if event.no_url or not event.new_hash:
+            return "skip_no_url" if event.no_url else "skip_no_content", 0, -1
+        if self.doc_id and self.hash == event.new_hash:
+            return "unchanged", 0, -1
+        same = [write for write in self.sent.values() if (write["doc_id"], write["hash"]) == (self.doc_id, event.new_hash)]
+        attempt, first = (same[-1]["attempt"] + 1, same[-1]["first"]) if same else (1, event.cycle_id)
+        self.sent[str(event.cycle_id)] = {"doc_id": self.doc_id, "hash": event.new_hash, "attempt": attempt, "first": first}
+        return "update" if self.doc_id else "create", attempt, first
+
+
+def advance(key: tuple[str, str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take an account's new events in, in order of time, and plan each cycle that lists it.
+
+    Of several entries in a cycle the last one counts. A cycle at or before
+    one already planned has passed.
+    """
+    mirror = MirrorState(state.get[0] if state.exists else None)
+    events = [Event(*row) for part in parts for row in part[list(Event._fields)].itertuples(index=False, name=None)]
+    replies = sorted(mirror.early + [[e.at, e.cycle_id, bool(e.ok), e.doc_id] for e in events if e.listing_id < 0])
+    cycles = {e.cycle_id: e for e in sorted(events, key=lambda e: (e.listing_id, e.pos)) if e.listing_id >= 0}
+    plans = []
+    for cycle, event in sorted(cycles.items()):
+        if cycle <= mirror.cycle:
+            continue
+        while replies and replies[0][0] < event.at:
+            mirror.reply(*replies.pop(0)[1:])
+        before = mirror.doc_id if mirror.known else event.doc_id
+        plans.append(Plan(int(cycle), *key, *_ordered(event, before, mirror.listed(event))))
+        mirror.cycle = int(cycle)
+    mirror.early = replies
+    state.update((mirror.text(),))
+    yield pd.DataFrame(plans, columns=list(Plan._fields))
+
+
+def _ordered(event: Event, doc_id: str, decided: tuple[str, int, int]) -> tuple[str, str, str, int, int, int]:
+    action, attempt, first = decided
+    return action, doc_id, event.new_hash, event.fetch_id, attempt, first
+
+
+def listed_accounts(listings: DataFrame, origins: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Listed accounts with the fingerprint of their cycle's content, as events at the time of the poll."""
+    content = latest_fetches(fetches, by=["cycle_id"]).select("cycle_id", "url", "fetch_id", F.when(F.col("usable"), F.col("content_hash")).alias("new_hash"))
+    entries = read_accounts(listings, keep=["polled_at"]).where("username is not null")
+    rows = attach_latest(resolve_urls(entries, origins), content, by=["cycle_id"])
+    return rows.select(
+        *KEYS, F.unix_micros("polled_at").alias("at"), "cycle_id", "listing_id", F.col("pos").cast("long").alias("pos"), F.lit(True).alias("ok"),
+        note_doc_id("note").alias("doc_id"), note_hash("note").alias("old_hash"), has_no_url("subscription_url").alias("no_url"),
+        F.coalesce("new_hash", F.lit("")).alias("new_hash"), F.coalesce("fetch_id", F.lit(-1)).alias("fetch_id"),
     )
-    return planned.select(
-        "cycle_id", *KEYS, "action", "doc_id", "new_hash", "from_ack", "pending",
-        (F.col("action").isin("create", "update") & (F.col("pending") > 0)).alias("retry"),
+
+
+def received_replies(replies: DataFrame) -> DataFrame:
+    """The receiver's replies as events at the time they were received."""
+    none, text = F.lit(-1).cast("long"), F.lit("")
+    return replies.select(
+        *KEYS, F.unix_micros("received_at").alias("at"), "cycle_id", none.alias("listing_id"), none.alias("pos"),
+        F.coalesce("ok", F.lit(False)).alias("ok"), F.coalesce("doc_id", text).alias("doc_id"), text.alias("old_hash"),
+        F.lit(False).alias("no_url"), text.alias("new_hash"), none.alias("fetch_id"),
     )
 
 
 def sync_with_remote_acks(
-    spark: SparkSession,
-    receipts_landing: str,
-    wh: Warehouse,
-    listings: DataFrame,
-    origins: DataFrame,
-    fetches: DataFrame,
-    sent: DataFrame,
-    max_files_per_trigger: int | None = None,
-    link_base: str = DEFAULT_LINK_BASE,
-) -> DataFrame:
-    """Take in the receipts that have arrived, then plan every cycle under them."""
-    stream = read_stream(spark, receipts_landing, "receipts", max_files_per_trigger)
-    run_available(stream, wh, "remote-acks", lambda df, i: ack_batch(wh, sent, df, i, link_base))
-    return plan_with_acks(listings, origins, fetches, sent, wh.history("acks"))
+    spark: SparkSession, folder: str, output: str, origins: DataFrame, fetches: DataFrame,
+    available_now: bool = True, interval: str = DEFAULT_INTERVAL, max_files_per_trigger: int | None = None,
+):
+    """Plan every cycle of the listings in ``folder`` under the replies received before its polls.
+
+    The tables ``listings`` and ``sync_receipts`` are streamed where they lie.
+    Plans are appended to ``output``, which also keeps the stream's progress: a
+    later call with the same ``output`` takes in what has arrived since. Each
+    row is an account's action in a cycle; creates and updates are the writes
+    to send, with ``fetch_id`` naming their content, ``attempt`` counting how
+    often the write has been sent and ``first_cycle`` where that began, so that
+    a receiver can tell repeats. Returns the plans, or the running query
+    unless ``available_now``.
+    """
+    listings = read_stream(spark, folder, "listings", max_files_per_trigger)
+    replies = read_stream(spark, folder, "sync_receipts", max_files_per_trigger)
+    events = listed_accounts(listings, origins, fetches).unionByName(received_replies(replies))
+    plans = events.groupBy(*KEYS).applyInPandasWithState(advance, PLANS, "state string", "append", GroupStateTimeout.NoTimeout)
+    numbers = {name: F.nullif(F.col(name), F.lit(-1).cast("long")) for name in ("fetch_id", "first_cycle")}
+    writer = plans.withColumns(numbers | {"new_hash": F.nullif("new_hash", F.lit(""))}).writeStream.format("parquet")
+    writer = writer.option("path", f"{output}/plans").option("checkpointLocation", f"{output}/progress")
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)).start()
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return spark.read.schema(PLANS).parquet(f"{output}/plans")

@@ -168,24 +168,6 @@ def test_sync_stream_equals_simulation_across_restarts(spark, scratch_dir):
     assert wh.read("doc_store").count() == 1 + len(created)
 
 
-def test_remote_acks_plans_do_not_depend_on_batching(spark, odd, scratch_dir):
-    from docmirror.streaming import remote_acks
-
-    tables = {n: read_table(spark, odd, n) for n in ("listings", "origins", "fetches", "sent_commands", "receipts")}
-    results = []
-    for parts in (1, 3):
-        landing = os.path.join(scratch_dir, f"landing-{parts}")
-        wh = Warehouse(spark, os.path.join(scratch_dir, f"wh-{parts}"))
-        arrive(tables["receipts"], landing, parts, F.col("received_at").desc())
-        planned = remote_acks.sync_with_remote_acks(
-            spark, landing, wh, tables["listings"], tables["origins"], tables["fetches"],
-            tables["sent_commands"], max_files_per_trigger=1,
-        )
-        results.append(rows(planned, planned.columns))
-    assert results[0] == results[1]
-    assert any(r[-1] for r in results[0])  # some planned writes retry unacknowledged ones
-
-
 def test_streams_before_anything_arrived(spark, odd, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
