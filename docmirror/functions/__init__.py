@@ -5,7 +5,7 @@ whole-stage code generation and never leave the JVM.
 """
 
 from docmirror.functions.fingerprint import fingerprint
-from docmirror.functions.json import is_json, json_value
+from docmirror.functions.json import is_json, json_object
 from docmirror.functions.notes import (
     DOC_ID_PATTERN,
     HASH_PATTERN,
@@ -27,7 +27,7 @@ __all__ = [
     "fingerprint",
     "fresh_doc_id",
     "is_json",
-    "json_value",
+    "json_object",
     "mirror_note",
     "note_doc_id",
     "note_hash",

@@ -146,10 +146,3 @@ COPY_KEYS: dict[str, str] = {
 LISTING_ENTRY_DDL = (
     "struct<username: string, subscription_url: string, note: string, status: string>"
 )
-
-# Members of a receiver command body. Values stay JSON-typed so that the
-# receiver's rules on strings, JSON null and missing members can be applied.
-COMMAND_BODY_DDL = (
-    "struct<secret: variant, action: variant, username: variant, doc_id: variant, "
-    "content: variant>"
-)

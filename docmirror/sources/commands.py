@@ -16,72 +16,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_SECRET
-from docmirror.functions import is_json, json_value
-from docmirror.schemas import COMMAND_BODY_DDL
+from docmirror.functions import is_json, json_object
 
 ACTIONS = ("create", "update", "delete")
 
 
-def _is_string(member: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(member) == F.lit("STRING"), F.lit(False))
+MEMBERS = ("secret", "action", "username", "doc_id", "content")
+#: How a number, a boolean, an object or an array reads once it is text.
+_OTHER_VALUE = r"^([\[{]|(true|false|-?[0-9][0-9.eE+-]*)$)"
 
 
-def _as_string(member: Column) -> Column:
-    return F.try_variant_get(member, "$", "string")
+def _members(body: Column) -> Column:
+    """The string members of a command, and ``label``, what the receiver calls its action; null if it is no object.
+
+    Members are read as text of any length. Text that may have been another
+    value, and a missing action, have their types looked up.
+    """
+    text = json_object(body, ", ".join(f"{name}: string" for name in MEMBERS))
+    typed = json_object(body, ", ".join(f"{name}: variant" for name in MEMBERS))
+
+    def strings(found: Column) -> Column:
+        unclear = found["action"].isNull()
+        for name in MEMBERS:
+            unclear = unclear | F.coalesce(found[name].rlike(_OTHER_VALUE), F.lit(False))
+        plain = F.struct(*(found[name].alias(name) for name in MEMBERS), found["action"].alias("label"))
+        return F.when(unclear, F.get(F.transform(F.array(typed), lambda types: checked(found, types)), F.lit(0))).otherwise(plain)
+
+    def checked(found: Column, types: Column) -> Column:
+        # a value too large for its type to be looked up is a string
+        kept = [F.when(F.coalesce(F.schema_of_variant(types[name]) == "STRING", types[name].isNull()), found[name]).alias(name) for name in MEMBERS]
+        label = F.when(F.is_variant_null(types["action"]), F.lit("null")).otherwise(F.coalesce(found["action"], F.lit("undefined")))
+        return F.struct(*kept, label.alias("label"))
+
+    return F.get(F.transform(F.array(text), lambda found: F.when(found.isNotNull(), strings(found))), F.lit(0))
 
 
 def decode_commands(raw: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:
     """Validate every raw row (repeats included) and decode accepted ones."""
-    members = json_value(F.col("body"), COMMAND_BODY_DDL)
-    staged = raw.select(
-        "command_id",
-        "seq",
-        F.col("body"),
-        members.alias("_m"),
-    )
-    m = F.col("_m")
-    action_text = _as_string(m["action"])
-    action_label = (
-        F.when(m["action"].isNull(), F.lit("undefined"))
-        .when(F.is_variant_null(m["action"]), F.lit("null"))
-        .otherwise(action_text)
-    )
-    secret_ok = _is_string(m["secret"]) & (F.coalesce(_as_string(m["secret"]), F.lit("")) == secret)
-    is_null = F.trim(F.col("body"), F.lit(" \t\r\n")) == "null"
-    error = (
-        F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("No body"))
-        .when(m.isNull() & (~is_json(F.col("body")) | is_null), F.lit("Invalid JSON"))
-        .when(m.isNull() | ~secret_ok, F.lit("Unauthorized"))
-        .when(
-            ~F.coalesce(_is_string(m["action"]) & action_text.isin(*ACTIONS), F.lit(False)),
-            F.concat(F.lit("Unknown action: "), F.coalesce(action_label, F.lit("undefined"))),
+    body, none = F.col("body"), F.lit("")
+
+    def decoded(m: Column) -> Column:
+        error = (
+            F.when(body.isNull() | (body == ""), F.lit("No body"))
+            .when(m.isNull() & (~is_json(body) | (F.trim(body, F.lit(" \t\r\n")) == "null")), F.lit("Invalid JSON"))
+            .when(m.isNull() | (F.coalesce(m["secret"], none) != secret), F.lit("Unauthorized"))
+            .when(~F.coalesce(m["action"].isin(*ACTIONS), F.lit(False)), F.concat(F.lit("Unknown action: "), m["label"]))
         )
-    )
-    username = _as_string(m["username"])
-    content = _as_string(m["content"])
-    decoded = staged.select(
-        "command_id",
-        "seq",
-        error.alias("error"),
-        action_text.alias("_action"),
-        F.when(_is_string(m["username"]) & (username != ""), username)
-        .otherwise(F.lit("user"))
-        .alias("_username"),
-        F.when(_is_string(m["doc_id"]), _as_string(m["doc_id"])).alias("_doc_id"),
-        F.when(_is_string(m["content"]) & (content != ""), content)
-        .otherwise(F.lit(""))
-        .alias("_content"),
-    )
-    accepted = F.col("error").isNull()
-    return decoded.select(
-        "command_id",
-        "seq",
-        F.when(accepted, F.col("_action")).alias("action"),
-        F.when(accepted, F.col("_username")).alias("username"),
-        F.when(accepted, F.col("_doc_id")).alias("doc_id"),
-        F.when(accepted, F.col("_content")).alias("content"),
-        "error",
-    )
+        username = F.when(m["username"] != "", m["username"]).otherwise(F.lit("user"))
+        return F.struct(
+            m["action"].alias("action"), username.alias("username"), m["doc_id"].alias("doc_id"),
+            F.coalesce(m["content"], none).alias("content"), error.alias("error"),
+        )
+
+    # each lambda binds a parsed body, so that it is parsed once
+    row = F.get(F.transform(F.array(_members(body)), decoded), F.lit(0))
+    command = F.transform(F.array(row), lambda c: F.struct(
+        *(F.when(c["error"].isNull(), c[name]).alias(name) for name in ("action", "username", "doc_id", "content")), c["error"].alias("error")
+    ))
+    return raw.select("command_id", "seq", F.inline(command))
 
 
 def read_commands(raw_commands: DataFrame, secret: str = DEFAULT_SECRET) -> DataFrame:

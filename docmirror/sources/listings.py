@@ -12,13 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docmirror.functions.json import JSON_OPTIONS, is_json, json_value
+from docmirror.functions.json import JSON_OPTIONS, is_json, json_object
 from docmirror.schemas import LISTING_ENTRY_DDL
 
 
 def listing_users() -> Column:
-    """The ``users`` array of a listing body, each entry as its JSON text; null when unreadable."""
-    return json_value(F.col("body"), "struct<users: array<string>>")["users"]
+    """The ``users`` array of a listing body, each object as its JSON text; null when unreadable.
+
+    A string that holds an object's text reads like that object. Only a body
+    with such a string has its entries' types looked up.
+    """
+    body = F.col("body")
+    users = json_object(body, "users: array<string>")["users"]
+    typed = json_object(body, "users: array<variant>")["users"]
+    quoted = body.contains('"{') | body.contains('\\u007')
+    objects = F.transform(users, lambda user, at: F.when(~F.coalesce(F.schema_of_variant(F.get(typed, at)) == "STRING", F.lit(False)), user))
+    return F.when(quoted, objects).otherwise(users)
 
 
 def listing_reason() -> Column:
@@ -55,15 +64,12 @@ def read_accounts(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     decoded with an explicit schema. ``keep`` names columns of the response to
     repeat on its entries.
     """
-    readable = (
-        listings.select(
-            "listing_id",
-            "origin",
-            "cycle_id",
-            *keep,
-            F.when(F.col("status") < 400, listing_users()).alias("users"),
-        )
-        .filter(F.col("users").isNotNull())
+    readable = listings.select(
+        "listing_id",
+        "origin",
+        "cycle_id",
+        *keep,
+        F.when(F.col("status") < 400, listing_users()).alias("users"),
     )
     entries = readable.select(
         "listing_id", "origin", "cycle_id", *keep, F.posexplode("users").alias("pos", "entry")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from docmirror.schemas import LISTINGS, RAW_COMMANDS
 from docmirror.sources import read_accounts, read_commands, unreadable_listings
+from docmirror.sources.commands import decode_commands
 
 SECRET = "test-secret"  # made up for the test
 
@@ -116,3 +119,36 @@ def test_long_contents_and_text_after_a_command(spark):
     )
     got = {r.command_id: (r.action, r.n, r.error) for r in read_commands(df, SECRET).select("command_id", "action", F.length("content").alias("n"), "error").collect()}
     assert got == {"0": ("create", 21_000_000, None), "1": (None, None, "Invalid JSON")}
+
+
+def test_text_after_a_value_and_quoted_objects_are_refused(spark):
+    entry = {"username": "anna"}
+    good = json.dumps({"users": [entry]})
+    bodies = [
+        good, good + "] junk", good + "}", good + ", 5", json.dumps({"users": [json.dumps(entry), entry, 5, None]}),
+        "  " + good + "\n", good + " {", '"text"', "null", json.dumps({"users": None}),
+    ]
+    listings = spark.createDataFrame([(i, "vps1", 1, 200, body) for i, body in enumerate(bodies)], "listing_id long, origin string, cycle_id long, status int, body string")
+    assert sorted((r.listing_id, r.pos) for r in read_accounts(listings).collect()) == [(0, 0), (4, 1), (5, 0)]
+    reasons = {r.listing_id: r.reason for r in unreadable_listings(listings).collect()}
+    assert reasons == {1: "not_json", 2: "not_json", 3: "not_json", 6: "not_json", 7: "no_users", 8: "no_users", 9: "no_users"}
+
+
+def test_commands_keep_large_contents_and_tell_strings_from_other_values(spark):
+    """Commands with a made-up secret."""
+    start = {"secret": "s", "action": "create"}
+    bodies = [
+        json.dumps(start | {"content": "5", "username": "true", "doc_id": "[1]"}), json.dumps(start | {"content": 5, "username": True, "doc_id": [1]}),
+        json.dumps(start)[:-1] + ', "content": "', json.dumps(start) + "] junk", json.dumps({"secret": "s", "action": None}), json.dumps({"secret": "s"}),
+        json.dumps({"secret": 5, "action": "create"}), json.dumps(start | {"action": {"a": 1}}), "null", "[]",
+    ]
+    raw = spark.createDataFrame([(str(i), i, body) for i, body in enumerate(bodies)], "command_id string, seq long, body string")
+    large = F.concat("body", F.repeat(F.lit("x"), F.lit(140_000_000)), F.lit('"}'))
+    rows = decode_commands(raw.withColumn("body", F.when(F.col("seq") == 2, large).otherwise(F.col("body"))), "s")
+    found = {r.seq: tuple(r)[1:] for r in rows.select("seq", "username", "doc_id", F.length("content"), "error").collect()}
+    assert found == {
+        0: ("true", "[1]", 1, None), 1: ("user", None, 0, None), 2: ("user", None, 140_000_000, None),
+        3: (None, None, None, "Invalid JSON"), 4: (None, None, None, "Unknown action: null"), 5: (None, None, None, "Unknown action: undefined"),
+        6: (None, None, None, "Unauthorized"), 7: (None, None, None, 'Unknown action: {"a":1}'),
+        8: (None, None, None, "Invalid JSON"), 9: (None, None, None, "Unauthorized"),
+    }
