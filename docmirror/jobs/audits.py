@@ -62,3 +62,21 @@ def overwritten_notes(spark: SparkSession, folder: str, link_base: str = DEFAULT
         read_table(spark, folder, "fetches"),
     )
     return audits.overwritten_notes(planned, link_base)
+
+
+def verify_mirrors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each customer's link serves the subscription's current content."""
+    from docmirror.operators.planning import plan_accounts
+
+    planned = plan_accounts(*(read_table(spark, folder, name) for name in ("accounts", "origins", "fetches")))
+    return audits.verify_mirrors(planned, read_table(spark, folder, "doc_store"))
+
+
+def broken_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription URLs without usable content in any cycle."""
+    return audits.broken_subscriptions(read_table(spark, folder, "fetches"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with several live documents, left by resets or lost write-backs."""
+    return audits.duplicate_documents(_accounts(spark, folder), read_table(spark, folder, "doc_store"))

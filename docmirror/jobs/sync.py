@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from docmirror import __version__
 from docmirror.config import shared_dir
 from docmirror.operators import planning
+from docmirror.operators.audits import abandoned_documents, restored_notes
 from docmirror.operators.receiver import STORE_COLUMNS
 from docmirror.plans.passes import run_account_pass, run_listing_pass, run_reset
 from docmirror.plans.receiving import run_receiver
@@ -215,3 +216,44 @@ def unreadable_listings(spark: SparkSession, folder: str) -> DataFrame:
         path = wh.stage(version, "quarantine", quarantine(read_table(spark, folder, "listings")))
         done = wh.commit(version, "quarantine", {"quarantine": path})
     return wh.read_path(done["tables"]["quarantine"])
+
+
+def restore_notes(spark: SparkSession, folder: str, origin: str = DEFAULT_ORIGIN) -> DataFrame:
+    """Undo a reset of an origin: its accounts get back their last listed note of a live document.
+
+    Commits the reset and then the next accounts version with the notes restored.
+    """
+    wh = _current_warehouse(spark, f"restore-{origin}", folder)
+    run_reset(wh, origin)
+    done = wh.find("restore")
+    if done is None:
+        entries = read_accounts(read_table(spark, folder, "listings"))
+        restored = restored_notes(wh.read("accounts"), entries, wh.read("doc_store"), origin)
+        version = wh.next_version()
+        path = wh.stage(version, "restored", restored)
+        tables = {"restored": path, "accounts": wh.stage(version, "accounts", wh.read_path(path).drop("restored"))}
+        done = wh.commit(version, "restore", tables)
+    rows = wh.read_path(done["tables"]["restored"])
+    return rows.filter(F.col("origin") == origin).select("user_id", "username", "note", "restored")
+
+
+def revoke_removed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trash the documents of removed accounts, which anyone with the link could still read.
+
+    Sends one delete command for each to the receiver, which commits the next store.
+    """
+    wh = _current_warehouse(spark, "revoke-removed", folder)
+    done = wh.find("abandoned")
+    if done is None:
+        entries = read_accounts(read_table(spark, folder, "listings"))
+        version = wh.next_version()
+        path = wh.stage(version, "abandoned", abandoned_documents(entries, wh.read("accounts"), wh.read("doc_store")))
+        done = wh.commit(version, "abandoned", {"abandoned": path})
+    abandoned = wh.read_path(done["tables"]["abandoned"])
+    text = F.lit(None).cast("string")
+    deletes = abandoned.select(
+        F.concat(F.lit("revoke-"), "doc_id").alias("command_id"), F.lit(FIRST_CYCLE).cast("long").alias("seq"), F.lit("delete").alias("action"),
+        "username", "doc_id", F.lit("").alias("content"), text.alias("error"),
+    )
+    run_receiver(wh, deletes, "revoke")
+    return abandoned
