@@ -71,6 +71,8 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         last = min(max(last, row + 1), len(column))
         yield TextSlice(row, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row])
         row = last
+    # a worker outlives its task, and what Arrow keeps for later would add up beside the next one's
+    pa.default_memory_pool().release_unused()
 
 
 class _Powers:

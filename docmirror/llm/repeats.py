@@ -26,7 +26,7 @@ FOUND = "key long, places binary"
 
 _KNOWN = np.int32(-1)
 #: Entries collected before they are packed and sent.
-_FLUSH = 1 << 21
+_FLUSH = 1 << 20
 
 
 def partition_count(df: DataFrame) -> int:
