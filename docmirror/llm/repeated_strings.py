@@ -35,8 +35,8 @@ GRAM_BYTES = 25
 SAMPLES_PER_BUCKET = 50
 #: Buckets that a task sorts one after another, so that it holds little at once.
 BUCKETS_PER_TASK = 4
-#: Strings compared within a task before they are sent on.
-_FLUSH = 1 << 20
+#: Strings compared within a task before they are sent on, and bytes of the texts that hold them.
+_FLUSH, _FLUSH_BYTES = 1 << 20, 1 << 22
 
 _RECORDS = "bucket int, texts binary, counts binary, keys binary, ids binary, starts binary, known_keys binary, known_places binary"
 
@@ -217,7 +217,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "d
             for runs in _candidate_runs(batch, length):
                 if len(runs.first):
                     waiting.append(runs)
-                if sum(int(r.count.sum()) for r in waiting) >= _FLUSH:
+                if sum(int(r.count.sum()) for r in waiting) >= _FLUSH or sum(len(r.data) for r in waiting) >= _FLUSH_BYTES:
                     yield _pack(waiting, length, count, splitters)
                     waiting = []
         if waiting:
