@@ -46,8 +46,12 @@ def _letters(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     starts = (part.data & 0xC0) != 0x80
     offsets = np.append(0, np.cumsum(starts))[part.offsets]
     points = np.frombuffer(part.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
-    # characters beyond the table are rare scripts, all taken for letters
-    return np.where(points < _PLAIN_CHARACTERS, _LETTERS[np.minimum(points, _PLAIN_CHARACTERS - 1)], points), offsets
+    codes = _LETTERS[np.minimum(points, _PLAIN_CHARACTERS - 1)]
+    beyond = np.flatnonzero(points >= _PLAIN_CHARACTERS)
+    if len(beyond):
+        rare, places = np.unique(points[beyond], return_inverse=True)
+        codes[beyond] = np.where([chr(point).isalpha() for point in rare], rare, 0)[places]
+    return codes, offsets
 
 
 def gram_buckets(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
