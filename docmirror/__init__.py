@@ -17,4 +17,4 @@ Layout:
 - ``jobs``: named jobs that read a folder of tables and return a DataFrame.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

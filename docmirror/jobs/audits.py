@@ -61,7 +61,7 @@ def overwritten_notes(spark: SparkSession, folder: str, link_base: str = DEFAULT
         read_table(spark, folder, "origins"),
         read_table(spark, folder, "fetches"),
     )
-    return audits.overwritten_notes(planned, link_base)
+    return audits.overwritten_notes(planned, read_table(spark, folder, "doc_store"), link_base)
 
 
 def verify_mirrors(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,33 +71,44 @@ def repair_drifted_documents(planned: DataFrame, store: DataFrame, fetches: Data
 
     Change detection compares new content only with the note's fingerprint,
     so an account planned ``unchanged`` keeps a document whose body was edited
-    by hand. The store side is fingerprinted before the join, and bodies are
-    read back only for the drifted rows.
+    by hand. A document that several accounts name has drifted only if it
+    matches none of them, and gets one command, from the least ``user_id``, so
+    they don't overwrite each other on every run. The store side is
+    fingerprinted before the join, and bodies are read back only for the
+    drifted rows.
     """
     from docmirror.operators.content import fetch_bodies
 
     unchanged = planned.filter(F.col("action") == "unchanged")
     hashes = store.select("doc_id", fingerprint("body").alias("body_hash"))
-    drifted = unchanged.join(hashes, "doc_id").filter(F.col("body_hash") != F.col("new_hash"))
+    owner = ["user_id", "origin", "username"]
+    named = unchanged.join(hashes, "doc_id").groupBy("doc_id", "body_hash").agg(
+        F.bool_or(F.col("body_hash") == F.col("new_hash")).alias("current"),
+        F.min_by(F.struct(*owner, "new_hash", "fetch_id"), F.struct(*owner)).alias("owner"),
+    )
+    drifted = named.filter(~F.col("current")).select("doc_id", "body_hash", "owner.*")
     return drifted.join(fetch_bodies(fetches, drifted), "fetch_id", "left").select(
         "user_id", "origin", "username", "doc_id", "body_hash",
         F.col("new_hash").alias("content_hash"), "content",
     )
 
 
-def overwritten_notes(planned: DataFrame, link_base: str) -> DataFrame:
+def overwritten_notes(planned: DataFrame, store: DataFrame, link_base: str) -> DataFrame:
     """Accounts whose next write replaces a note that is not exactly a mirror note.
 
     Write-back replaces the whole note, so any hand-written text in it is lost.
+    An update of a document that the store doesn't hold fails and leaves the
+    note alone.
     """
     from docmirror.functions import document_link, mirror_note
 
     ours = mirror_note(document_link("doc_id", link_base), "old_hash", "username")
     writes = F.col("action").isin("create", "update")
     has_text = F.col("note").isNotNull() & (F.col("note") != "")
-    return planned.filter(writes & has_text & ~F.coalesce(F.col("note") == ours, F.lit(False))).select(
-        "user_id", "origin", "username", "action", "note"
-    )
+    replaced = planned.filter(writes & has_text & ~F.coalesce(F.col("note") == ours, F.lit(False)))
+    updates = replaced.filter(F.col("action") == "update").join(store.select("doc_id"), "doc_id", "left_semi")
+    columns = ["user_id", "origin", "username", "action", "note"]
+    return replaced.filter(F.col("action") == "create").select(columns).unionByName(updates.select(columns))
 
 
 def verify_mirrors(planned: DataFrame, store: DataFrame) -> DataFrame:

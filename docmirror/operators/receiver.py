@@ -10,7 +10,9 @@ Accepted commands are applied in ``(seq, command_id)`` order:
 - a delete sets the trashed flag and keeps the row.
 
 An update or delete succeeds only when its id names a document of the store,
-or one created by an earlier accepted create. A bad row never stops the others.
+or one created by an earlier accepted create. The store keeps the command that
+created a document, so the answer is the same whether the create came in this
+log or in one applied before. A bad row never stops the others.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from docmirror.functions import document_link, document_title, fresh_doc_id
 from docmirror.operators.merge import overlay, touched_rows
 
 STORE_COLUMNS = ["doc_id", "title", "body", "link_readable", "trashed", "created_seq", "modified_at"]
-# Bookkeeping kept with each document version: the update that wrote the body.
-APPLIED_COLUMNS = ["applied_seq", "applied_command_id"]
+# Bookkeeping kept with each document version: the update that wrote the body, and the command that created it.
+APPLIED_COLUMNS = ["applied_seq", "applied_command_id", "created_command_id"]
 
 
 def accepted(commands: DataFrame, *actions: str) -> DataFrame:
@@ -53,9 +55,9 @@ def created_documents(commands: DataFrame) -> DataFrame:
 
 
 def with_bookkeeping(store: DataFrame) -> DataFrame:
-    """A store version carrying the applied-update columns (null when absent)."""
+    """A store version carrying the bookkeeping columns (null when absent)."""
     out = store
-    for name, dtype in (("applied_seq", LongType()), ("applied_command_id", StringType())):
+    for name, dtype in zip(APPLIED_COLUMNS, (LongType(), StringType(), StringType()), strict=True):
         if name not in out.columns:
             out = out.withColumn(name, F.lit(None).cast(dtype))
     return out.select(*STORE_COLUMNS, *APPLIED_COLUMNS)
@@ -74,8 +76,13 @@ def check_targets(commands: DataFrame, store: DataFrame, created: DataFrame) ->
     has_id = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
     with_id = targeted.filter(has_id)
     named = with_id.select("doc_id").distinct()
-    known = store.select("doc_id", F.lit(None).cast("long").alias("known_seq"),
-                         F.lit(None).cast("string").alias("known_command_id")).unionByName(
+    # Documents that no command of a log created were there before any of them.
+    by_command = F.col("created_command_id").isNotNull()
+    known = with_bookkeeping(store).select(
+        "doc_id",
+        F.when(by_command, F.col("created_seq")).alias("known_seq"),
+        F.col("created_command_id").alias("known_command_id"),
+    ).unionByName(
         created.select("doc_id", F.col("created_seq").alias("known_seq"),
                        F.col("command_id").alias("known_command_id"))
     )
@@ -174,6 +181,7 @@ def _patched(joined: DataFrame) -> DataFrame:
         F.when(newer, F.col("update_command_id"))
         .otherwise(F.col("applied_command_id"))
         .alias("applied_command_id"),
+        "created_command_id",
         F.col("update_seq").isNotNull().alias("updated"),
         deleted.alias("deleted"),
     )
@@ -182,7 +190,9 @@ def _patched(joined: DataFrame) -> DataFrame:
 def new_documents(store: DataFrame, created: DataFrame) -> DataFrame:
     """Store rows of created documents whose id the store does not hold yet (safe to retry)."""
     rows = with_bookkeeping(
-        created.withColumn("modified_at", F.current_timestamp()).select(*STORE_COLUMNS)
+        created.withColumn("modified_at", F.current_timestamp()).select(
+            *STORE_COLUMNS, F.col("command_id").alias("created_command_id")
+        )
     )
     return rows.join(store.select("doc_id"), "doc_id", "left_anti")
 

@@ -3,22 +3,17 @@
 ``lag`` over ``Window.partitionBy(key)`` sends every row of a key to one
 task, so a key holding a third of the rows would hold a third of the data in
 one task. Here the rows are range-partitioned on ``(key, order...)`` instead:
-the sampled range boundaries split a hot key over many partitions. Each
-partition, sorted, computes its previous values locally; the first row of a
-partition takes its predecessor from the last row of the nearest earlier
-non-empty partition. Those tails are one small row per partition, a bound
-fixed by the partition count rather than by the data.
+the sampled range boundaries split a hot key over many partitions. ``lag``
+runs within each range; the first row of a range takes its predecessor from
+the last row of the nearest earlier range that has rows. Those tails are one
+small row per partition, a bound fixed by the partition count rather than by
+the data.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from docmirror.config import shared_dir
 
@@ -44,42 +39,20 @@ def previous_value(
     Without ``partitions`` the range shuffle uses the session's partition
     count, which adaptive execution coalesces to the data's size.
     """
-    spark = df.sparkSession
     cols = [key, *order]
-    ranged = (
-        df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    ).sortWithinPartitions(*cols)
-    ensure_checkpoint_dir(spark)
-    # Fix the partition contents once; both passes below read the same split.
-    ranged = ranged.checkpoint(eager=True)
-    tails = (
-        ranged.select(F.spark_partition_id().alias("part"), *cols, value)
-        .groupBy("part")
-        .agg(F.max_by(F.struct(key, value), F.struct(*cols)).alias("tail"))
-        .collect()
-    )
-    last_of = {r["part"]: (r["tail"][key], r["tail"][value]) for r in tails}
-    carry: dict[int, tuple] = {}
-    running = None
-    for part in range(ranged.rdd.getNumPartitions()):
-        if running is not None:
-            carry[part] = running
-        if part in last_of:
-            running = last_of[part]
-
-    schema = StructType(list(ranged.schema.fields) + [StructField(out, df.schema[value].dataType)])
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before = carry.get(TaskContext.get().partitionId())
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            prev = pdf[value].shift(1).astype(object)
-            prev = prev.where(keys.eq(keys.shift(1)), None)
-            if before is not None and keys.iloc[0] == before[0]:
-                prev.iloc[0] = before[1]
-            before = (keys.iloc[-1], pdf[value].iloc[-1])
-            yield pdf.assign(**{out: prev})
-
-    return ranged.mapInPandas(fill, schema)
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ensure_checkpoint_dir(df.sparkSession)
+    # Fix which range a row is in once; the ranges and their tails below must agree on it.
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    # One row per range, so ordering them in one task is bounded by the partition count.
+    tails = ranged.groupBy("_range").agg(F.max_by(F.struct(F.col(key).alias("key"), F.col(value).alias("value")), F.struct(*cols)).alias("_tail"))
+    carried = tails.select("_range", F.lag("_tail").over(Window.orderBy("_range")).alias("_carried"))
+
+    # A key's rows are spread by range, so a hot key still takes as many tasks as it has ranges.
+    spread = ranged.repartition(partitions, "_range", key) if partitions else ranged.repartition("_range", key)
+    within = Window.partitionBy("_range", key).orderBy(*order)
+    before = F.lag(F.struct(F.col(value).alias("value"))).over(within)
+    joined = spread.withColumn("_before", before).join(F.broadcast(carried), "_range", "left")
+    previous = F.when(F.col("_before").isNotNull(), F.col("_before.value")).when(F.col("_carried.key") == F.col(key), F.col("_carried.value"))
+    return joined.select(*df.columns, previous.alias(out))

@@ -128,6 +128,7 @@ def store_changes(
         F.current_timestamp().alias("modified_at"),
         F.lit(None).cast("long").alias("applied_seq"),
         F.lit(None).cast("string").alias("applied_command_id"),
+        F.lit(None).cast("string").alias("created_command_id"),
     )
     return updated.unionByName(created).select(*STORE_COLUMNS, *APPLIED_COLUMNS)
 

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from docmirror.operators.receiver import apply_log, encode_receipts
+from docmirror.operators.receiver import apply_log, created_documents, encode_receipts
 from docmirror.plans.receiving import run_receiver
 from docmirror.schemas import RAW_COMMANDS
 from docmirror.sources import read_commands
@@ -83,6 +83,21 @@ def test_late_update_never_rolls_back(spark, scratch_dir):
     assert wh.read("doc_store").filter(F.col("doc_id") == "K1").first().body == "new"
 
 
+def test_receipts_do_not_depend_on_batches(spark, scratch_dir):
+    create = ("c", 10, body(action="create", username="x_y", content="first"))
+    made = log(spark, [create]).transform(created_documents).first().doc_id
+    rows = [create, ("early", 5, body(action="update", doc_id=made, content="e")), ("late", 11, body(action="delete", doc_id=made))]
+    answers, stores = [], []
+    for name, batches in (("whole", [rows]), ("split", [rows[:1], rows[1:]])):
+        wh = builders.warehouse(spark, f"{scratch_dir}/{name}", [], [builders.doc("K1")])
+        for at, batch in enumerate(batches):
+            run_receiver(wh, log(spark, batch), f"batch:{at}")
+        answers.append({r.command_id: r.ok for r in wh.history("receipts").collect()})
+        stores.append(sorted((r.doc_id, r.body, r.trashed) for r in wh.read("doc_store").collect()))
+    assert answers == [{"c": True, "early": False, "late": True}] * 2
+    assert stores[0] == stores[1] and (made, "first", True) in stores[0]
+
+
 def test_hot_document_with_many_updates(spark):
     store = spark.createDataFrame([builders.doc("HOT")], builders.DOC_STORE)
     rows = [(f"u{i:05d}", i % 50, body(action="update", doc_id="HOT", content=f"v{i}")) for i in range(3000)]

@@ -27,3 +27,15 @@ def test_previous_value_with_empty_partitions(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], "key string, t long, v string")
     got = sorted(map(tuple, previous_value(df, "key", ["t"], "v", "prev", partitions=8).collect()))
     assert got == [("a", 1, "x", None), ("a", 2, "y", "x")]
+
+
+def test_repeated_autumn_hour_keeps_its_times(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 05:30 and 06:30 UTC are both 01:30 on the clocks of that day
+        times = spark.range(2).selectExpr("'u' AS key", "timestamp_seconds(1793511000 + id * 3600) AS t", "id AS v")
+        got = previous_value(times, "key", ["t"], "v", "prev", partitions=2).selectExpr("unix_seconds(t)", "prev")
+        assert sorted(map(tuple, got.collect())) == [(1793511000, None), (1793514600, 0)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
