@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Edges that are worth a task of their own. Every task leaves files for each
+#: shuffle, which outweigh the edges if there are few.
+EDGES_IN_TASK = 1 << 14
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Hang each node's larger (or smaller) neighbours on its smallest one."""
+
+def _star(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
+    """Hang each node's larger (or smaller) neighbours on its smallest one, in no more than ``tasks`` tasks a shuffle."""
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("m"))
     near = both.join(least, F.col("a") == F.col("node"))
@@ -16,7 +20,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         lower = near.where("b < a")
         hung = lower.select(F.col("b").alias("a"), F.col("m").alias("b")).union(lower.select("a", F.col("m").alias("b")))
-    return hung.where("a <> b").distinct()
+    return hung.where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,9 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest of its component. Each round is written to the checkpoint folder.
     """
     edges = edges.where("a <> b").distinct().checkpoint()
-    before = None
+    before = (edges.count(), None)
     while True:
-        edges = _star(_star(edges, larger=True), larger=False).checkpoint()
+        tasks = before[0] // EDGES_IN_TASK + 1
+        edges = _star(_star(edges.coalesce(tasks), larger=True, tasks=tasks), larger=False, tasks=tasks).checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
         if now == before:
             break
