@@ -66,11 +66,11 @@ def with_bookkeeping(store: DataFrame) -> DataFrame:
 def check_targets(commands: DataFrame, store: DataFrame, created: DataFrame) -> DataFrame:
     """Accepted updates and deletes with ``ok``: does their id name a document?
 
-    Only ids that commands actually name are looked up: their distinct set is
-    reduced against the store first, so the lookup side stays as small as the
-    set of named documents; adaptive execution broadcasts it once its real
-    size is known, or splits a hot document's partition. Commands without an
-    id never enter the join.
+    Only ids that commands actually name are looked up, each once: their
+    distinct set meets the store and the log's own creates first, so the
+    lookup side stays as small as the set of named documents; adaptive
+    execution broadcasts it once its real size is known, or splits a hot
+    document's partition. Commands without an id never enter the join.
     """
     targeted = accepted(commands, "update", "delete")
     has_id = F.col("doc_id").isNotNull() & (F.col("doc_id") != "")
@@ -78,21 +78,19 @@ def check_targets(commands: DataFrame, store: DataFrame, created: DataFrame) ->
     named = with_id.select("doc_id").distinct()
     # Documents that no command of a log created were there before any of them.
     by_command = F.col("created_command_id").isNotNull()
-    known = with_bookkeeping(store).select(
+    stored = with_bookkeeping(store).select(
         "doc_id",
-        F.when(by_command, F.col("created_seq")).alias("known_seq"),
-        F.col("created_command_id").alias("known_command_id"),
-    ).unionByName(
-        created.select("doc_id", F.col("created_seq").alias("known_seq"),
-                       F.col("command_id").alias("known_command_id"))
+        F.lit(True).alias("stored"),
+        F.when(by_command, F.struct("created_seq", "created_command_id")).alias("stored_by"),
     )
-    known_named = known.join(named, "doc_id", "left_semi")
-    looked_up = with_id.join(known_named.withColumn("known", F.lit(True)), "doc_id", "left")
-    earlier = F.col("known_seq").isNull() | (
-        F.struct("known_seq", "known_command_id") < F.struct("seq", "command_id")
+    made = created.select("doc_id", F.struct("created_seq", "command_id").alias("made_by"))
+    # Joined one after the other: a join over the union of both fails in Spark 4.1 once it is too large to broadcast.
+    known = named.join(stored, "doc_id", "left").join(made, "doc_id", "left")
+    command = F.struct("seq", "command_id")
+    ok = F.coalesce(F.col("stored") & (F.col("stored_by").isNull() | (F.col("stored_by") < command)), F.lit(False)) | (
+        F.coalesce(F.col("made_by") < command, F.lit(False))
     )
-    ok = F.coalesce(F.col("known") & earlier, F.lit(False))
-    checked = looked_up.select(*targeted.columns, ok.alias("ok"))
+    checked = with_id.join(known, "doc_id").select(*targeted.columns, ok.alias("ok"))
     without_id = targeted.filter(~has_id).withColumn("ok", F.lit(False))
     return checked.unionByName(without_id)
 
@@ -216,12 +214,8 @@ def log_changes(
     answered = receipts(commands, checked, created, link_base)
     patch = store_patch(checked)
     fresh = new_documents(store, created)
-    base = with_bookkeeping(store).unionByName(fresh)
-    touched = _patched(touched_rows(base, patch, "doc_id", max_broadcast, targeted_rows))
-    untouched_new = fresh.join(patch.select("doc_id"), "doc_id", "left_anti").select(
-        *fresh.columns, F.lit(False).alias("updated"), F.lit(False).alias("deleted")
-    )
-    return answered, touched.unionByName(untouched_new)
+    touched = touched_rows(with_bookkeeping(store), patch, "doc_id", max_broadcast, targeted_rows)
+    return answered, _patched(touched).unionByName(_patched(fresh.join(patch, "doc_id", "left")))
 
 
 def apply_log(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from docmirror.operators.receiver import apply_log, created_documents, encode_receipts
@@ -23,6 +24,14 @@ def log(spark, rows):
     return read_commands(spark.createDataFrame(rows, RAW_COMMANDS), SECRET)
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins as Spark plans them for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_mixed_log(spark, scratch_dir):
     store = spark.createDataFrame(
         [builders.doc("K1", body="old"), builders.doc("K2"), builders.doc("K3", trashed=True)],
@@ -105,3 +114,18 @@ def test_hot_document_with_many_updates(spark):
     assert receipts.filter("ok").count() == 3000
     # greatest (seq, command_id): seq 49, then the greatest id with that seq
     assert after.first().body == "v2999"
+
+
+def test_log_and_store_too_large_to_broadcast(spark, scratch_dir, no_broadcasts):
+    # Made-up commands: half create a document, the others change stored ones or name none.
+    rows = [(f"c{i:04d}", i, body(action="create", username=f"x_{i}")) for i in range(300)]
+    rows += [(f"u{i:04d}", i, body(action="update", doc_id=f"K{i}", content=f"v{i}")) for i in range(200)]
+    rows += [(f"d{i:04d}", i, body(action="delete", doc_id=f"K{i}")) for i in range(50, 100)]
+    wh = builders.warehouse(spark, scratch_dir, [], [builders.doc(f"K{i}") for i in range(150)])
+    receipts = run_receiver(wh, log(spark, rows), "batch:0")
+    assert {(r.action, r.ok): r.n for r in receipts.groupBy("action", "ok").agg(F.count("*").alias("n")).collect()} == {
+        ("create", True): 300, ("update", True): 150, ("update", False): 50, ("delete", True): 50,
+    }
+    after = {r.doc_id: r for r in wh.read("doc_store").collect()}
+    assert len(after) == 450 and sum(r.trashed for r in after.values()) == 50
+    assert all(after[f"K{i}"].body == f"v{i}" for i in range(150))
