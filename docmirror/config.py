@@ -18,6 +18,9 @@ DEFAULT_LINK_BASE = "https://docs.example.com"
 # Upper bound of rows for a side that is broadcast after a size check.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# A table's next version is a whole snapshot once its changes since the last one exceed this many rows.
+DEFAULT_DELTA_ROWS = 2_000_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.

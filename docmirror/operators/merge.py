@@ -9,7 +9,7 @@ meet their change in a shuffle join. Above the bound, shuffle joins are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_BROADCAST_ROWS
@@ -77,6 +77,8 @@ def overlay(
 
     ``changed`` holds at most one row per key. Unchanged rows pass a map-side
     anti join against the broadcast changed keys when those are proven small.
+    Otherwise one full join meets both: a union of two sides shuffled by the
+    same key could not be joined again.
     """
     keys = [key] if isinstance(key, str) else list(key)
     small = (
@@ -84,6 +86,18 @@ def overlay(
         if changed_rows is not None
         else fits(changed.select(*keys), max_broadcast_keys)
     )
-    changed_keys = changed.select(*keys)
-    kept = base.join(F.broadcast(changed_keys) if small else changed_keys, keys, "left_anti")
-    return kept.unionByName(changed, allowMissingColumns=True)
+    if small:
+        kept = base.join(F.broadcast(changed.select(*keys)), keys, "left_anti")
+        return kept.unionByName(changed, allowMissingColumns=True)
+    columns = base.columns + [c for c in changed.columns if c not in base.columns]
+    old, new = (
+        df.select(*keys, *[F.col(c).alias(f"{side}{c}") for c in df.columns if c not in keys], F.lit(True).alias(side))
+        for df, side in ((base, "_old_"), (changed, "_new_"))
+    )
+    none = F.lit(None)
+
+    def value(c: str) -> Column:
+        before = F.col(f"_old_{c}") if c in base.columns else none
+        return F.when(F.col("_new_"), F.col(f"_new_{c}") if c in changed.columns else none).otherwise(before).alias(c)
+
+    return old.join(new, keys, "full").select(*[F.col(c) if c in keys else value(c) for c in columns])

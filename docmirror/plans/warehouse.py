@@ -14,9 +14,9 @@ work twice.
 
 A large table changed in a few rows per pass is committed as an overlay: the
 latest snapshot plus delta folders that hold only the changed rows (one row
-per key). Readers apply the deltas, newest last, with a map-side anti join;
-once the deltas exceed a bound, the next commit writes a new snapshot. Each
-pass then writes in proportion to its changes, not to the table.
+per key). Readers apply the deltas, newest last; once the deltas exceed a
+bound, the next commit writes a new snapshot. Each pass then writes in
+proportion to its changes, not to the table.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docmirror.config import DEFAULT_BROADCAST_ROWS
+from docmirror.config import DEFAULT_DELTA_ROWS
 from docmirror.operators.merge import overlay
 
 _COMMITS = "_commits"
@@ -45,7 +45,7 @@ class Warehouse:
     attempt: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     # A new snapshot is written once an overlay would hold more deltas or rows.
     max_deltas: int = 8
-    max_delta_rows: int = DEFAULT_BROADCAST_ROWS
+    max_delta_rows: int = DEFAULT_DELTA_ROWS
     # Markers never change once published, so each is read only once.
     _markers: dict = field(default_factory=dict, repr=False)
 
@@ -145,33 +145,30 @@ class Warehouse:
             F.max_by(F.struct(*values), "_layer").alias("_row")
         ).select(*keys, "_row.*")
         rows = sum(d["rows"] for d in found["deltas"])
-        return overlay(snapshot, newest, keys, self.max_delta_rows, rows)
+        return overlay(snapshot, newest, keys, changed_rows=rows)
 
     def stage_changes(
         self, version: int, name: str, changed: DataFrame, key: list[str], rows: int | None = None
     ) -> str | dict:
         """Stage the next version of ``name`` from its changed rows (one per key).
 
-        ``rows`` bounds the changed rows; when unknown they are written first
-        and counted. The result is an overlay entry, or a new snapshot folder
+        The changed rows are written first, so that a new snapshot doesn't
+        compute them twice; ``rows`` bounds them, and they are counted when it
+        is unknown. The result is an overlay entry, or a new snapshot folder
         when the overlay would grow past its bounds.
         """
         found = self.entry(name)
         if found is None:
             return self.stage(version, name, changed)
-        path = None
+        path = self.stage(version, f"{name}_changes", changed)
         if rows is None:
-            path = self.stage(version, f"{name}_changes", changed)
-            changed = self.read_path(path)
-            rows = changed.count()
+            rows = self.read_path(path).count()
         current = (
             found if isinstance(found, dict) else {"snapshot": found, "deltas": [], "key": key}
         )
         total = rows + sum(d["rows"] for d in current["deltas"])
         if len(current["deltas"]) >= self.max_deltas or total > self.max_delta_rows:
-            full = overlay(self.read(name), changed, key, self.max_delta_rows, rows)
-            return self.stage(version, name, full)
-        path = path or self.stage(version, f"{name}_changes", changed)
+            return self.stage(version, name, overlay(self.read(name), self.read_path(path), key, changed_rows=rows))
         return {
             "snapshot": current["snapshot"],
             "deltas": current["deltas"] + [{"path": path, "rows": rows}],

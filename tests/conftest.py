@@ -51,3 +51,11 @@ def odd() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="docmirror-run-")
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins as Spark plans them for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from docmirror.operators.receiver import apply_log, created_documents, encode_receipts
@@ -24,14 +23,6 @@ def log(spark, rows):
     return read_commands(spark.createDataFrame(rows, RAW_COMMANDS), SECRET)
 
 
-@pytest.fixture()
-def no_broadcasts(spark):
-    """Joins as Spark plans them for tables too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_mixed_log(spark, scratch_dir):
     store = spark.createDataFrame(
         [builders.doc("K1", body="old"), builders.doc("K2"), builders.doc("K3", trashed=True)],
@@ -129,3 +120,15 @@ def test_log_and_store_too_large_to_broadcast(spark, scratch_dir, no_broadcasts)
     after = {r.doc_id: r for r in wh.read("doc_store").collect()}
     assert len(after) == 450 and sum(r.trashed for r in after.values()) == 50
     assert all(after[f"K{i}"].body == f"v{i}" for i in range(150))
+
+
+def test_next_store_written_whole_when_too_large_to_broadcast(spark, scratch_dir, no_broadcasts):
+    wh = builders.warehouse(spark, scratch_dir, [], [builders.doc(f"K{i}") for i in range(60)])
+    wh.max_delta_rows = 10
+    # Made-up commands over a made-up store.
+    rows = [(f"c{i}", 1, body(action="create", username=f"x_{i}")) for i in range(40)]
+    rows += [(f"u{i}", 2, body(action="update", doc_id=f"K{i}", content="new")) for i in range(30)]
+    run_receiver(wh, log(spark, rows), "batch:0")
+    assert isinstance(wh.entry("doc_store"), str)  # a snapshot, not an overlay
+    after = {r.doc_id: r.body for r in wh.read("doc_store").collect()}
+    assert len(after) == 100 and [after[f"K{i}"] for i in range(60)] == ["new"] * 30 + ["b"] * 30
