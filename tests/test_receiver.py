@@ -6,6 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
+from docmirror.config import DEFAULT_SECRET
+from docmirror.jobs import receiver
 from docmirror.operators.receiver import apply_log, created_documents, encode_receipts
 from docmirror.plans.receiving import run_receiver
 from docmirror.schemas import RAW_COMMANDS
@@ -132,3 +134,14 @@ def test_next_store_written_whole_when_too_large_to_broadcast(spark, scratch_dir
     assert isinstance(wh.entry("doc_store"), str)  # a snapshot, not an overlay
     after = {r.doc_id: r.body for r in wh.read("doc_store").collect()}
     assert len(after) == 100 and [after[f"K{i}"] for i in range(60)] == ["new"] * 30 + ["b"] * 30
+
+
+def test_replies_to_a_log_too_large_to_broadcast(spark, scratch_dir, no_broadcasts):
+    builders.write(spark, scratch_dir, "doc_store", [builders.doc(f"K{i}") for i in range(20)])
+    # Made-up commands: creates, and updates half of which name no document.
+    rows = [(f"c{i}", 1, json.dumps({"secret": DEFAULT_SECRET, "action": "create"})) for i in range(40)]
+    rows += [(f"u{i}", 2, json.dumps({"secret": DEFAULT_SECRET, "action": "update", "doc_id": f"K{i}"})) for i in range(40)]
+    builders.write(spark, scratch_dir, "raw_commands", rows)
+    replies = {r.command_id: json.loads(r.reply) for r in receiver.encode_receipts(spark, scratch_dir).collect()}
+    assert [replies[f"u{i}"] for i in range(40)] == [{"ok": i < 20} for i in range(40)]
+    assert all(replies[f"c{i}"]["ok"] and replies[f"c{i}"]["doc_id"] in replies[f"c{i}"]["doc_link"] for i in range(40))
