@@ -15,8 +15,9 @@ DEFAULT_SECRET = "s7e-demo-7f3a91"
 # Host prefix of document links written into notes and receipts.
 DEFAULT_LINK_BASE = "https://docs.example.com"
 
-# Upper bound of rows for a side that is broadcast after a size check.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Upper bound of rows for a side that is broadcast after a size check. Keys take up to about 100 bytes a
+# row, and every broadcast passes through the driver, so this keeps each near Spark's own limit of 10 MB.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 # A table's next version is a whole snapshot once its changes since the last one exceed this many rows.
 DEFAULT_DELTA_ROWS = 2_000_000

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from docmirror.plans.warehouse import Warehouse
 
@@ -41,3 +42,15 @@ def test_history_compaction_keeps_every_row(spark, scratch_dir):
     wh.commit(v, "batch:3", {"log": wh.stage(v, "log", spark.createDataFrame([(3,)], "k long"))})
     assert len(wh.history_paths("log")) == 2
     assert sorted(r.k for r in wh.history("log").collect()) == [0, 1, 2, 3]
+
+
+def test_many_changed_rows_are_not_broadcast(spark, scratch_dir, no_broadcasts):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    for first, value in ((0, "old"), (50_000, "new")):
+        v = wh.next_version()
+        rows = spark.range(first, first + 150_000).selectExpr("id AS k", f"'{value}' AS v")
+        wh.commit(v, f"pass:{v}", {"t": wh.stage_changes(v, "t", rows, ["k"], rows=150_000)})
+    now = wh.read("t")
+    assert "Broadcast" not in now._jdf.queryExecution().executedPlan().toString()
+    assert {r.v: r.n for r in now.groupBy("v").agg(F.count("*").alias("n")).collect()} == {"old": 50_000, "new": 150_000}
+    assert now.join(spark.range(49_990, 50_010).toDF("k"), "k", "left_semi").filter("v = 'new'").count() == 10
