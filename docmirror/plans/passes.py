@@ -183,10 +183,10 @@ def run_account_pass(
     committed is not applied again.
     """
     key = f"accounts-pass:{cycle_id}" + (f":{origin}" if origin is not None else "")
+    version = wh.next_version()
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["outcomes"])
-    version = wh.next_version()
     accounts = distinct_rows(wh.read("accounts"), "accounts")
     store = wh.read("doc_store")
     scope = accounts if origin is None else accounts.filter(F.col("origin") == F.lit(origin))
@@ -216,8 +216,8 @@ def run_account_pass(
             version, "run_reports", reports.outcome_counts(outcomes, ["cycle_id", "origin"])
         ),
     }
-    wh.commit(version, key, tables, {"cycle_id": cycle_id, "origin": origin})
-    return wh.read_path(tables["outcomes"])
+    done = wh.commit(version, key, tables, {"cycle_id": cycle_id, "origin": origin})
+    return wh.read_path(done["tables"]["outcomes"])
 
 
 def run_reset(wh: Warehouse, origin: str, key: str | None = None) -> DataFrame:
@@ -229,10 +229,10 @@ def run_reset(wh: Warehouse, origin: str, key: str | None = None) -> DataFrame:
     from docmirror.operators.acks import reset_notes
 
     key = key or f"reset:{origin}"
+    version = wh.next_version()
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["resets"])
-    version = wh.next_version()
     accounts = distinct_rows(wh.read("accounts"), "accounts")
     resets_path = wh.stage(version, "resets", reset_notes(accounts, origin))
     resets = wh.read_path(resets_path)
@@ -240,8 +240,8 @@ def run_reset(wh: Warehouse, origin: str, key: str | None = None) -> DataFrame:
         "resets": resets_path,
         "accounts": wh.stage(version, "accounts", resets.drop("old_note")),
     }
-    wh.commit(version, key, tables, {"origin": origin})
-    return wh.read_path(resets_path)
+    done = wh.commit(version, key, tables, {"origin": origin})
+    return wh.read_path(done["tables"]["resets"])
 
 
 def listing_accounts(entries: DataFrame) -> DataFrame:
@@ -267,10 +267,10 @@ def run_listing_pass(
     names a further pass over accounts that the cycle's first one did not list.
     """
     key = f"listing-pass:{cycle_id}{part}"
+    version = wh.next_version()
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["outcomes"])
-    version = wh.next_version()
     listed = listing_accounts(entries)
     keys = ["origin", "username"]
     if wh.has("notes"):
@@ -327,8 +327,8 @@ def run_listing_pass(
             reports.outcome_counts(outcomes, ["cycle_id", "origin"], reports.STREAM_OUTCOMES),
         ),
     }
-    wh.commit(version, key, tables, {"cycle_id": cycle_id})
-    return wh.read_path(tables["outcomes"])
+    done = wh.commit(version, key, tables, {"cycle_id": cycle_id})
+    return wh.read_path(done["tables"]["outcomes"])
 
 
 def _listing_notes(
@@ -366,10 +366,10 @@ def run_write_back(
     """
     from docmirror.operators.acks import match_receipts, render_notes, write_back_notes
 
+    version = wh.next_version()
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["write_backs"])
-    version = wh.next_version()
     accounts = distinct_rows(wh.read("accounts"), "accounts")
     notes = render_notes(match_receipts(sent, receipts), link_base)
     written_path = wh.stage(version, "write_backs", write_back_notes(accounts, notes))
@@ -378,5 +378,5 @@ def run_write_back(
         "write_backs": written_path,
         "accounts": wh.stage(version, "accounts", written.drop("old_note", "changed")),
     }
-    wh.commit(version, key, tables)
-    return wh.read_path(written_path)
+    done = wh.commit(version, key, tables)
+    return wh.read_path(done["tables"]["write_backs"])

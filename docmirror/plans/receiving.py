@@ -24,10 +24,10 @@ def run_receiver(
     stream that already drops repeated ids in its state store turns this off.
     A key that is already committed returns its receipts without re-applying.
     """
+    version = wh.next_version()
     done = wh.find(key)
     if done is not None:
         return wh.read_path(done["tables"]["receipts"])
-    version = wh.next_version()
     answered = wh.history("receipts") if skip_answered else None
     fresh = commands.dropDuplicates(["command_id"])
     if answered is not None:
@@ -48,5 +48,5 @@ def run_receiver(
             rows=targeted + per_action.get("create", 0),
         ),
     }
-    wh.commit(version, key, tables)
-    return wh.read_path(tables["receipts"])
+    done = wh.commit(version, key, tables)
+    return wh.read_path(done["tables"]["receipts"])

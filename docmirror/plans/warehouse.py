@@ -10,7 +10,9 @@ marker leaves nothing visible: re-running it rewrites its uncommitted folders.
 
 Markers carry a ``key`` (for example the cycle id), so a pass that finds its
 key already committed returns the committed result instead of applying the
-work twice.
+work twice. A pass takes its version number before it looks for its key: two
+passes that start together then claim the same version, only one is committed,
+and both return its result.
 
 A large table changed in a few rows per pass is committed as an overlay: the
 latest snapshot plus delta folders that hold only the changed rows (one row
@@ -99,8 +101,20 @@ class Warehouse:
         return (done[-1]["version"] + 1) if done else 1
 
     def commit(self, version: int, key: str, tables: dict[str, str], info: dict | None = None) -> dict:
+        """Publish ``tables`` as ``version``; returns the committed marker.
+
+        When another attempt at the same work (the same ``key``) published it
+        first, that attempt's marker is returned and these tables stay unseen,
+        so callers read their result from the marker.
+        """
         marker = {"version": version, "key": key, "tables": tables, "info": info or {}}
-        self._write_text(f"{self.root}/{_COMMITS}/{version:08d}.json", json.dumps(marker))
+        try:
+            self._write_text(f"{self.root}/{_COMMITS}/{version:08d}.json", json.dumps(marker))
+        except FileExistsError:
+            first = self.find(key)
+            if first is None:
+                raise
+            return first
         return marker
 
     # -- tables --

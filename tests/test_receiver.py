@@ -7,9 +7,10 @@ import json
 from pyspark.sql import functions as F
 
 from docmirror.config import DEFAULT_SECRET
-from docmirror.jobs import receiver
+from docmirror.jobs import receiver, sync
 from docmirror.operators.receiver import apply_log, created_documents, encode_receipts
 from docmirror.plans.receiving import run_receiver
+from docmirror.plans.warehouse import Warehouse
 from docmirror.schemas import RAW_COMMANDS
 from docmirror.sources import read_commands
 from tests import builders
@@ -145,3 +146,21 @@ def test_replies_to_a_log_too_large_to_broadcast(spark, scratch_dir, no_broadcas
     replies = {r.command_id: json.loads(r.reply) for r in receiver.encode_receipts(spark, scratch_dir).collect()}
     assert [replies[f"u{i}"] for i in range(40)] == [{"ok": i < 20} for i in range(40)]
     assert all(replies[f"c{i}"]["ok"] and replies[f"c{i}"]["doc_id"] in replies[f"c{i}"]["doc_link"] for i in range(40))
+
+
+def test_replies_while_another_job_applies_the_same_log(spark, scratch_dir, monkeypatch):
+    builders.write(spark, scratch_dir, "doc_store", [builders.doc("K1")])
+    # Made-up commands: a create, and an update of a stored document.
+    rows = [("c", 1, {"action": "create"}), ("u", 2, {"action": "update", "doc_id": "K1"})]
+    builders.write(spark, scratch_dir, "raw_commands", [(i, seq, json.dumps({"secret": DEFAULT_SECRET, **m})) for i, seq, m in rows])
+    commit, other = Warehouse.commit, []
+
+    def after_the_other_job(wh, *args):
+        monkeypatch.setattr(Warehouse, "commit", commit)
+        other.extend(sync.apply_command_log(spark, scratch_dir).collect())
+        return wh.commit(*args)
+
+    monkeypatch.setattr(Warehouse, "commit", after_the_other_job)
+    replies = {r.command_id: json.loads(r.reply) for r in receiver.encode_receipts(spark, scratch_dir).collect()}
+    assert {r.command_id: r.doc_id for r in other} == {i: reply.get("doc_id") for i, reply in replies.items()}
+    assert replies["c"]["ok"] and replies["u"] == {"ok": True}

@@ -24,6 +24,14 @@ def test_racing_writers_cannot_both_commit_a_version(spark, scratch_dir):
     assert second.read("t").collect() == rows.collect()
 
 
+def test_racing_attempts_at_the_same_work_share_one_commit(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "wh")
+    first, second = Warehouse(spark, root), Warehouse(spark, root)
+    won = first.commit(1, "pass:1", {"t": f"{root}/t/first"})
+    assert second.commit(1, "pass:1", {"t": f"{root}/t/second"}) == won
+    assert second.commits() == [won]
+
+
 def test_uncommitted_versions_are_invisible(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     wh.stage(1, "t", spark.createDataFrame([(1,)], "k long"))
